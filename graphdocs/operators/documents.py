@@ -17,7 +17,9 @@ from graphdocs.vocabulary import (
     URI,
 )
 
-EMPTY_LIST = F.array().cast("array<string>")
+def empty_list() -> Column:
+    """An empty ``ARRAY<STRING>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def field_of(pred: Column, vocabulary: Mapping[str, str] = PREDICATE_FIELDS) -> Column:
@@ -64,9 +66,9 @@ def ensure_keywords(documents: DataFrame, namespace: str = RESOURCE_NAMESPACE) -
     forms alone.  Labels are taken as written: not cleaned, not lower-cased.
     """
     labels = (
-        F.coalesce(F.col(SURFACE_FORM_KEYWORD), EMPTY_LIST)
+        F.coalesce(F.col(SURFACE_FORM_KEYWORD), empty_list())
         if SURFACE_FORM_KEYWORD in documents.columns
-        else EMPTY_LIST
+        else empty_list()
     )
     merged = F.array_sort(F.array_union(labels, surface_forms(F.col(URI), namespace)))
     return documents.withColumn(SURFACE_FORM_KEYWORD, merged)
@@ -80,7 +82,7 @@ def keyword_sources(documents: DataFrame, namespace: str = RESOURCE_NAMESPACE) -
     one row per distinct keyword.  Exploding stays within the row, so no
     shuffle is needed.
     """
-    labels = F.array_distinct(F.coalesce(F.col(SURFACE_FORM_KEYWORD), EMPTY_LIST))
+    labels = F.array_distinct(F.coalesce(F.col(SURFACE_FORM_KEYWORD), empty_list()))
     forms = surface_forms(F.col(URI), namespace)
     tagged = F.array_union(labels, forms)
     exploded = documents.select(
