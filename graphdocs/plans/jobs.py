@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.functions import names
+from graphdocs.functions import names, text
 from graphdocs.operators import documents as docs
+from graphdocs.operators import graph, lookup
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
 from graphdocs.plans.documents import build_documents, entity_facts, feed_aliases
 from graphdocs.plans.tables import Tables, fresh_folder
 from graphdocs.sources import sinks
-from graphdocs.vocabulary import DOCUMENT_COLUMNS, URI
+from graphdocs.vocabulary import DOCUMENT_COLUMNS, SAME_AS_PREDICATE, URI
 
 TRIPLE_OUT = ("value", "subj", "pred", "obj", "lang", "datatype")
 
@@ -273,3 +274,147 @@ def label_language_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     kept = rd.exclude_redirected(st.parse_triples(t.dump()), feed_aliases(t.feed()))
     return reports.label_language_coverage(kept)
+
+
+# ---------------------------------------------------------------- redirect graph
+
+
+def _edges(t: Tables) -> DataFrame:
+    return graph.redirect_edges(st.parse_triples(t.dump()), rd.redirect_feed(t.feed())).checkpoint()
+
+
+def resolve_redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alias with the final entity its chain leads to, hops, and whether it cycles."""
+    return graph.resolve_chains(_edges(Tables(spark, folder)))
+
+
+def redirect_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """IRIs connected by redirects grouped into clusters named by their smallest IRI."""
+    return graph.connected_components(_edges(Tables(spark, folder)))
+
+
+def attach_feed_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entity with all aliases that finally lead to it."""
+    return graph.attach_aliases(resolve_redirect_chains(spark, folder))
+
+
+def dangling_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Redirects whose target has no facts and is no alias."""
+    t = Tables(spark, folder)
+    return graph.dangling_redirects(_edges(t), st.parse_triples(t.dump()))
+
+
+def alias_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed aliases that have facts of their own in the dump."""
+    t = Tables(spark, folder)
+    return graph.alias_collisions(feed_aliases(t.feed()), st.parse_triples(t.dump()))
+
+
+def feed_data_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Redirect edges of the dump and the feed compared edge by edge."""
+    t = Tables(spark, folder)
+    return graph.feed_data_overlap(_edges(t), rd.redirect_feed(t.feed()))
+
+
+# ---------------------------------------------------------------- class hierarchy
+
+
+def _ontology_triples(t: Tables) -> DataFrame:
+    return st.parse_triples(t.ontology())
+
+
+def type_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's types expanded to all ancestor classes."""
+    t = Tables(spark, folder)
+    closure = graph.transitive_closure(graph.subclass_edges(_ontology_triples(t)))
+    return graph.type_closure(build_documents(t.dump(), t.feed()), closure)
+
+
+def class_depths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ontology class with its depth, number of ancestors and direct parents."""
+    return graph.class_depths(_ontology_triples(Tables(spark, folder)))
+
+
+def class_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities per class, through the hierarchy and directly."""
+    return graph.class_entity_counts(type_closure(spark, folder))
+
+
+# ---------------------------------------------------------------- links and literals
+
+
+def inlink_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct linking pages and link lines per linked IRI."""
+    return graph.inlink_counts(st.parse_triples(Tables(spark, folder).dump()))
+
+
+def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every IRI of the page-link graph."""
+    return graph.pagerank(st.parse_triples(Tables(spark, folder).dump()))
+
+
+def sameas_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's same-entity links to other editions, with their hosts."""
+    t = Tables(spark, folder)
+    kept = rd.exclude_redirected(st.parse_triples(t.dump()), feed_aliases(t.feed()))
+    links = kept.where((F.col("pred") == SAME_AS_PREDICATE) & ~F.col("literal"))
+    host = F.when(F.col("obj").contains("://"), F.lower(F.regexp_extract("obj", r"://([^/]*)", 1)))
+    return links.groupBy(F.col("subj").alias(URI)).agg(
+        F.array_sort(F.collect_set("obj")).alias("targets"), F.array_sort(F.collect_set(host)).alias("hosts")
+    )
+
+
+def decode_literals(spark: SparkSession, folder: str) -> DataFrame:
+    """Literal objects of the dump with their escapes decoded."""
+    literals = st.parse_triples(Tables(spark, folder).dump()).where(F.col("literal"))
+    return literals.select("value", "subj", "pred", text.decode_literal(F.col("obj")).alias("text"), "lang", "datatype")
+
+
+# ---------------------------------------------------------------- lookups
+
+
+def _lookup_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, folder)
+    documents = build_documents(t.dump(), t.feed()).checkpoint()
+    return t.lookups(), documents
+
+
+def mention_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged lookup answered by exact keyword match, most referenced first."""
+    return lookup.mention_lookup(*_lookup_inputs(spark, folder))
+
+
+def fuzzy_mention_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged lookup answered within one typing error."""
+    return lookup.fuzzy_mention_lookup(*_lookup_inputs(spark, folder))
+
+
+def autocomplete_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The type-ahead prefix table, written for the search service and read back."""
+    t = Tables(spark, folder)
+    table = lookup.autocomplete_prefixes(build_documents(t.dump(), t.feed()))
+    target = fresh_folder(spark, "prefixes")
+    table.write.mode("overwrite").parquet(target)
+    return spark.read.schema("prefix STRING, rank INT, uri STRING").parquet(target)
+
+
+def prefix_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged lookup answered from the prefix table."""
+    lookups, documents = _lookup_inputs(spark, folder)
+    return lookup.prefix_lookup(lookups, lookup.autocomplete_prefixes(documents))
+
+
+def zero_hit_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised searches that no keyword matches."""
+    return lookup.zero_hit_queries(*_lookup_inputs(spark, folder))
+
+
+def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of lookups with an exact hit and clicks among the answers."""
+    lookups, documents = _lookup_inputs(spark, folder)
+    return lookup.lookup_hit_rate(lookups, lookup.mention_lookup(lookups, documents))
+
+
+def ambiguous_surface_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised keywords shared by several entities."""
+    return lookup.ambiguous_surface_forms(entity_documents(spark, folder))
