@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions import names, text
 from graphdocs.operators import documents as docs
-from graphdocs.operators import graph, lookup
+from graphdocs.operators import changes, graph, lookup, sketches
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
@@ -418,3 +418,82 @@ def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 def ambiguous_surface_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised keywords shared by several entities."""
     return lookup.ambiguous_surface_forms(entity_documents(spark, folder))
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def _base_triples(t: Tables) -> DataFrame:
+    return st.parse_triples(t.dump()).select(*changes.TRIPLE).distinct()
+
+
+def _states(t: Tables) -> DataFrame:
+    valid, _bad = changes.split_changes(t.changesets())
+    return changes.triple_states(_base_triples(t), valid).checkpoint()
+
+
+def apply_changesets(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump's triple set after the change feed, written as a table and read back.
+
+    Rejected change rows go to a quarantine table beside it.
+    """
+    t = Tables(spark, folder)
+    valid, bad = changes.split_changes(t.changesets())
+    target = fresh_folder(spark, "triples")
+    bad.write.mode("overwrite").parquet(target + "/quarantine")
+    changes.apply_changes(_base_triples(t), valid).write.mode("overwrite").parquet(target + "/triples")
+    ddl = "subj STRING, pred STRING, obj STRING, lang STRING, datatype STRING"
+    return spark.read.schema(ddl).parquet(target + "/triples")
+
+
+def _refreshed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(old documents table, refreshed documents table), both written to the shared folder."""
+    t = Tables(spark, folder)
+    aliases = feed_aliases(t.feed())
+    if aliases is not None:
+        aliases = aliases.checkpoint()
+    target = fresh_folder(spark, "documents")
+    build_documents(t.dump(), t.feed()).write.mode("overwrite").parquet(target + "/v1")
+    old = sinks.read_snapshot(spark, target + "/v1")
+    merged = changes.refresh_documents(old, _states(t), aliases, lambda tr: entity_facts(tr, aliases))
+    merged.write.mode("overwrite").parquet(target + "/v2")
+    return old, sinks.read_snapshot(spark, target + "/v2")
+
+
+def refresh_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document table after the change feed: touched documents rebuilt, the rest kept."""
+    return _refreshed(spark, folder)[1]
+
+
+def document_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Uris added, removed or changed by the change feed, with the changed fields."""
+    old, new = _refreshed(spark, folder)
+    return changes.document_diff(old, new)
+
+
+def late_changeset_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per changeset: publication, arrival span, late and redelivered changes."""
+    return changes.late_changeset_report(Tables(spark, folder).changesets())
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct subjects and exact statements per source file."""
+    return sketches.approx_distinct_subjects(Tables(spark, folder).dump())
+
+
+def approx_top_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent normalised lookup queries."""
+    return sketches.top_queries(Tables(spark, folder).lookups())
+
+
+def description_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of description length over the documents."""
+    return sketches.description_length_quantiles(entity_documents(spark, folder))
+
+
+def index_shard_assignment(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Documents assigned to size-balanced index shards, oversized ones alone."""
+    return sketches.assign_shards(entity_documents(spark, folder), shards)
