@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions import names, text
 from graphdocs.operators import documents as docs
-from graphdocs.operators import changes, graph, lookup, sketches
+from graphdocs.operators import changes, graph, learning, lookup, sketches
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
@@ -497,3 +497,23 @@ def description_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def index_shard_assignment(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
     """Documents assigned to size-balanced index shards, oversized ones alone."""
     return sketches.assign_shards(entity_documents(spark, folder), shards)
+
+
+# ---------------------------------------------------------------- learned jobs
+
+
+def type_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """A class predicted for untyped documents and for the held-out fifth."""
+    return learning.type_prediction(entity_documents(spark, folder))
+
+
+def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of entities with nearly the same description text."""
+    return learning.near_duplicates(entity_documents(spark, folder))
+
+
+def lookup_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fuzzy candidate of every lookup, re-ranked by a model learned from clicks."""
+    lookups, documents = _lookup_inputs(spark, folder)
+    candidates = lookup.fuzzy_mention_lookup(lookups, documents, cut_hits=False)
+    return learning.rerank_lookups(candidates, lookups)
