@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from graphdocs.functions.grammar import UNICODE_SPACE
 
@@ -45,7 +46,7 @@ def unescape_text(text: str | None) -> str | None:
     return _ESCAPE.sub(_unescape_one, text)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape_batch(texts: pd.Series) -> pd.Series:
     return texts.map(unescape_text)
 
@@ -55,7 +56,7 @@ def decode_literal(text: Column) -> Column:
     return _unescape_batch(text)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkc_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else (t if t.isascii() else unicodedata.normalize("NFKC", t)))
 
