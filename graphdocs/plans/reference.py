@@ -25,6 +25,11 @@ JOB_SQL = {
     "redirect_feed": "feed_statements",
     "redirect_subjects": "feed_aliases",
     "late_changeset_report": "changeset_lateness",
+    "map_predicates": "predicate_fields",
+    "drop_unmapped": "vocabulary_triples",
+    "exclude_redirected": "non_alias_triples",
+    "category_sizes": "category_members",
+    "template_usage": "template_documents",
 }
 
 
