@@ -80,31 +80,56 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.7, bands: int = 1
     found by an equi-join on (band, key).  A pair of similarity s is a
     candidate with probability 1 - (1 - s^rows)^bands (above 0.99 at 0.8 with
     the defaults); candidates are then scored exactly.
+
+    Documents with identical shingle sets (copied boilerplate) are collapsed
+    to one set first, keyed by a SHA-256 of the sorted set and combined
+    map-side, so a text shared by a third of all documents is hashed, banded
+    and scored once, not once per document.  Only the final expansion to
+    document pairs grows with such a group, and those rows are the result.
     """
-    sets = shingle_sets(documents).checkpoint()
+    members = shingle_sets(documents).select(
+        "uri", F.array_sort("shingles").alias("shingles")
+    ).withColumn("sid", F.sha2(F.to_json("shingles"), 256)).checkpoint()
+    sets = members.groupBy("sid").agg(F.first("shingles").alias("shingles")).checkpoint()
     k = bands * rows
-    mins = [F.array_min(F.transform("shingles", lambda s, i=i: F.xxhash64(F.lit(i), s))) for i in range(k)]
-    sig = sets.select("uri", F.array(*mins).alias("sig"))
+
+    def seeded(seed: int):
+        # One-parameter lambda: a second parameter would receive the element index.
+        return lambda s: F.xxhash64(F.lit(seed), s)
+
+    mins = [F.array_min(F.transform("shingles", seeded(i))) for i in range(k)]
+    sig = sets.select("sid", F.array(*mins).alias("sig"))
     keyed = sig.select(
-        "uri",
+        "sid",
         F.explode(F.array(*[
             F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("key"))
             for b in range(bands)
         ])).alias("bk"),
-    ).select("uri", "bk.band", "bk.key")
-    pairs = (
+    ).select("sid", "bk.band", "bk.key")
+    set_pairs = (
         keyed.alias("x").join(keyed.alias("y"), ["band", "key"])
-        .where(F.col("x.uri") < F.col("y.uri"))
-        .select(F.col("x.uri").alias("uri_a"), F.col("y.uri").alias("uri_b"))
+        .where(F.col("x.sid") < F.col("y.sid"))
+        .select(F.col("x.sid").alias("sid_a"), F.col("y.sid").alias("sid_b"))
         .distinct()
     )
-    a = sets.select(F.col("uri").alias("uri_a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("uri").alias("uri_b"), F.col("shingles").alias("sb"))
-    scored = pairs.join(a, "uri_a").join(b, "uri_b").select(
-        "uri_a", "uri_b",
+    a = sets.select(F.col("sid").alias("sid_a"), F.col("shingles").alias("sa"))
+    b = sets.select(F.col("sid").alias("sid_b"), F.col("shingles").alias("sb"))
+    scored = set_pairs.join(a, "sid_a").join(b, "sid_b").select(
+        "sid_a", "sid_b",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+    ids = members.select("uri", "sid")
+    across = (
+        scored.join(ids.select(F.col("sid").alias("sid_a"), F.col("uri").alias("u1")), "sid_a")
+        .join(ids.select(F.col("sid").alias("sid_b"), F.col("uri").alias("u2")), "sid_b")
+        .select(F.least("u1", "u2").alias("uri_a"), F.greatest("u1", "u2").alias("uri_b"), "similarity")
+    )
+    within = (
+        ids.alias("x").join(ids.alias("y"), "sid")
+        .where(F.col("x.uri") < F.col("y.uri"))
+        .select(F.col("x.uri").alias("uri_a"), F.col("y.uri").alias("uri_b"), F.lit(1.0).alias("similarity"))
     )
-    return scored.where(F.col("similarity") >= threshold)
+    return across.unionByName(within)
 
 
 def rerank_lookups(candidates: DataFrame, lookups: DataFrame) -> DataFrame:
