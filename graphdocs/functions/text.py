@@ -61,9 +61,15 @@ def _nfkc_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else (t if t.isascii() else unicodedata.normalize("NFKC", t)))
 
 
+# NFKC is deterministic, but a deterministic UDF gets copied into every filter
+# that reads its alias, and Spark then runs the Python batch once per copy.
+# Marked nondeterministic, it runs once per row in the projection.
+_nfkc_once = _nfkc_batch.asNondeterministic()
+
+
 def nfkc(text: Column) -> Column:
     """Unicode NFKC normal form."""
-    return _nfkc_batch(text)
+    return _nfkc_once(text)
 
 
 def lookup_norm(text: Column) -> Column:

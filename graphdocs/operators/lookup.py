@@ -21,15 +21,26 @@ PREFIX_HITS = 10
 FUZZY_MIN_LENGTH = 4
 
 
+def _norm_rows(documents: DataFrame) -> DataFrame:
+    """``(uri, norm, popularity)`` per non-empty keyword norm, repeats kept.
+
+    Popularity is read from the same document row, so lookups that rank by it
+    need no join back to the document table.
+    """
+    exploded = documents.select(
+        "uri", popularity(F.col("ref_count")).alias("popularity"), F.explode("surface_form_keyword").alias("kw")
+    )
+    return exploded.select("uri", lookup_norm(F.col("kw")).alias("norm"), "popularity").where(F.col("norm") != "")
+
+
 def keyword_norms(documents: DataFrame) -> DataFrame:
     """Distinct non-empty ``(uri, norm)`` of every document keyword."""
-    exploded = documents.select("uri", F.explode("surface_form_keyword").alias("kw"))
-    return exploded.select("uri", lookup_norm(F.col("kw")).alias("norm")).where(F.col("norm") != "").distinct()
+    return _norm_rows(documents).select("uri", "norm").distinct()
 
 
-def popularity_of(documents: DataFrame) -> DataFrame:
-    """``(uri, popularity)`` from the reference counts."""
-    return documents.select("uri", popularity(F.col("ref_count")).alias("popularity"))
+def scored_keyword_norms(documents: DataFrame) -> DataFrame:
+    """Distinct non-empty ``(uri, norm, popularity)`` of every document keyword."""
+    return _norm_rows(documents).distinct()
 
 
 def normalised_lookups(lookups: DataFrame) -> DataFrame:
@@ -65,8 +76,8 @@ def mention_lookup(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     queries = normalised_lookups(lookups).checkpoint()
     cut = _largest_cut(queries)
     distinct_q = queries.select("qnorm").distinct()
-    norms = keyword_norms(documents).withColumnRenamed("norm", "qnorm")
-    candidates = distinct_q.join(norms, "qnorm").select("qnorm", "uri").distinct().join(popularity_of(documents), "uri")
+    norms = scored_keyword_norms(documents).withColumnRenamed("norm", "qnorm")
+    candidates = distinct_q.join(norms, "qnorm").select("qnorm", "uri", "popularity")
     ranked = _top_per_query(candidates, [F.col("popularity").desc(), F.col("uri").asc()], cut)
     return _answer(queries, ranked, [])
 
@@ -81,8 +92,8 @@ def deletion_variants(text: Column) -> Column:
 
 
 def fuzzy_candidates(queries: DataFrame, norms: DataFrame) -> DataFrame:
-    """``(qnorm, uri, distance)``: exact matches for every query, and matches within one edit for
-    queries of four or more code points.
+    """``(qnorm, uri, distance, popularity)``: exact matches for every query, and matches within one
+    edit for queries of four or more code points; ``norms`` holds ``uri, norm, popularity``.
 
     Candidates of one edit share a deletion variant (symmetric deletion), so
     an equi-join on variants finds them all without comparing all pairs;
@@ -91,22 +102,24 @@ def fuzzy_candidates(queries: DataFrame, norms: DataFrame) -> DataFrame:
     """
     distinct_q = queries.select("qnorm").distinct()
     exact = distinct_q.join(norms.withColumnRenamed("norm", "qnorm"), "qnorm").select(
-        "qnorm", "uri", F.lit(0).alias("distance")
+        "qnorm", "uri", F.lit(0).alias("distance"), "popularity"
     )
     long_q = distinct_q.where(F.length("qnorm") >= FUZZY_MIN_LENGTH)
     q_var = long_q.select("qnorm", F.explode(deletion_variants(F.col("qnorm"))).alias("v"))
     k_var = (
         norms.where(F.length("norm") >= FUZZY_MIN_LENGTH - 1)
-        .select("uri", "norm", F.explode(deletion_variants(F.col("norm"))).alias("v"))
+        .select("uri", "norm", "popularity", F.explode(deletion_variants(F.col("norm"))).alias("v"))
         .where(F.length("v") >= FUZZY_MIN_LENGTH - 1)
     )
     near = (
-        q_var.join(k_var, "v").select("qnorm", "norm", "uri").distinct()
+        q_var.join(k_var, "v").select("qnorm", "norm", "uri", "popularity").distinct()
         .withColumn("distance", F.levenshtein("qnorm", "norm"))
         .where(F.col("distance") <= 1)
-        .select("qnorm", "uri", "distance")
+        .select("qnorm", "uri", "distance", "popularity")
+    )
+    return exact.unionByName(near).groupBy("qnorm", "uri").agg(
+        F.min("distance").alias("distance"), F.max("popularity").alias("popularity")
     )
-    return exact.unionByName(near).groupBy("qnorm", "uri").agg(F.min("distance").alias("distance"))
 
 
 def fuzzy_mention_lookup(lookups: DataFrame, documents: DataFrame, cut_hits: bool = True) -> DataFrame:
@@ -116,8 +129,8 @@ def fuzzy_mention_lookup(lookups: DataFrame, documents: DataFrame, cut_hits: boo
     first ``max_hits``.
     """
     queries = normalised_lookups(lookups).checkpoint()
-    norms = keyword_norms(documents).checkpoint()
-    candidates = fuzzy_candidates(queries, norms).join(popularity_of(documents), "uri")
+    norms = scored_keyword_norms(documents).checkpoint()
+    candidates = fuzzy_candidates(queries, norms)
     order = [F.col("distance").asc(), F.col("popularity").desc(), F.col("uri").asc()]
     if cut_hits:
         ranked = _top_per_query(candidates, order, _largest_cut(queries))
@@ -129,9 +142,9 @@ def fuzzy_mention_lookup(lookups: DataFrame, documents: DataFrame, cut_hits: boo
 
 def autocomplete_prefixes(documents: DataFrame) -> DataFrame:
     """``prefix, rank, uri``: for each keyword prefix of 1 to 20 code points, the ten most popular entities."""
-    norms = keyword_norms(documents)
-    prefixes = norms.select(
+    prefixes = _norm_rows(documents).select(
         "uri",
+        "popularity",
         F.explode(
             F.transform(
                 F.sequence(F.lit(1), F.least(F.length("norm"), F.lit(PREFIX_LENGTH))),
@@ -139,10 +152,9 @@ def autocomplete_prefixes(documents: DataFrame) -> DataFrame:
             )
         ).alias("prefix"),
     ).distinct()
-    scored = prefixes.join(popularity_of(documents), "uri")
     w = Window.partitionBy("prefix").orderBy(F.col("popularity").desc(), F.col("uri").asc())
     return (
-        scored.withColumn("rank", F.row_number().over(w))
+        prefixes.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= PREFIX_HITS)
         .select("prefix", F.col("rank").cast("int").alias("rank"), "uri")
     )
