@@ -34,7 +34,8 @@ SPLIT_PATTERN = (
 )
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
+PORTION = 5_000_000
 
 _LEFT = 1 << 32
 
@@ -68,7 +69,7 @@ class Merges:
         texts are the sum of their words, each with the space before it.
         Texts with longer runs of white space are split as a whole.
         """
-        if len(self.pieces) > REMEMBERED_WORDS or len(self.spaced) > REMEMBERED_WORDS:
+        if len(self.spaced) > REMEMBERED_WORDS:
             self.pieces.clear()
             self.spaced.clear()
         self.learn_words(texts)
@@ -103,12 +104,19 @@ class Merges:
             words.update(rest)
             pieces.update(self.split.findall(first))
         words.difference_update(self.spaced)
-        apart = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
-        for word in apart:
-            pieces.update(self.split.findall(" " + word))
+        split: dict[str, list[str]] = {}
+        for word in words:
+            if word.isalpha():
+                split[word] = [" " + word]
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                split[word] = self.split.findall(" " + word)
+            else:
+                self.spaced[word] = None
+        pieces.update(*split.values())
         self.learn_pieces(pieces)
-        self.spaced.update(dict.fromkeys(words))
-        self.spaced.update((word, self.join(" " + word)) for word in apart)
+        known = self.pieces
+        for word, parts in split.items():
+            self.spaced[word] = known[parts[0]] if len(parts) == 1 else b"".join([known[part] for part in parts])
 
     def learn_pieces(self, pieces: set[str]) -> None:
         rest = []
@@ -132,7 +140,7 @@ class Merges:
         after = np.minimum(np.arange(1, len(token) + 1), len(token) - 1)
         before = np.arange(-1, len(token) - 1)
         joined = np.full(len(token), -1, dtype=np.int64)  # at each token, what it gives with the next one
-        index: dict[int, list[int]] = {}
+        index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
 
         def place(at: np.ndarray) -> None:
@@ -140,24 +148,28 @@ class Merges:
             found = np.searchsorted(self.pair_keys, keys)
             ranks = np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
             joined[at] = ranks
-            merging = ranks >= 0
-            for rank, i in zip(ranks[merging].tolist(), at[merging].tolist(), strict=True):
+            order = np.argsort(ranks, kind="stable")
+            ranks = ranks[order]
+            starts = np.flatnonzero(np.append(ranks[:1] >= 0, (ranks[1:] != ranks[:-1]) & (ranks[1:] >= 0)))
+            at = at[order]
+            for rank, a, b in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)], strict=False):
                 if rank in index:
-                    index[rank].append(i)
+                    index[rank].append(at[a:b])
                 else:
-                    index[rank] = [i]
+                    index[rank] = [at[a:b]]
                     heapq.heappush(queue, rank)
 
         place(np.arange(len(token) - 1))
         while queue:
             rank = heapq.heappop(queue)
-            at = np.unique(np.array(index.pop(rank), dtype=np.int64))
-            at = at[joined[at] == rank]
+            at = np.concatenate(index.pop(rank))
+            at = np.sort(at[joined[at] == rank])
+            at = at[np.append(True, at[1:] != at[:-1])[: len(at)]]
             if rank in self.turns_back:
                 # The result may merge at a lower rank, which comes before the word's other places.
                 first = np.unique(word_of[at], return_index=True)[1]
                 if len(first) < len(at):
-                    index[rank] = np.delete(at, first).tolist()
+                    index[rank] = [np.delete(at, first)]
                     heapq.heappush(queue, rank)
                 at = at[first]
             elif len(at) > 1:
@@ -193,6 +205,19 @@ def read_vocabulary(folder: str | None = None) -> bytes:
         return f.read()
 
 
+def portions(texts: pd.Series) -> Iterator[list[str]]:
+    """Runs of whole texts of about ``PORTION`` characters, which bounds the index of new words."""
+    part: list[str] = []
+    size = 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size > PORTION:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def encoded(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id`` and ``ids`` of every text.
 
@@ -203,7 +228,7 @@ def encoded(documents: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = merges_of(shared.value).encode([text or "" for text in batch["text"]])
+            ids = [i for texts in portions(batch["text"]) for i in merges_of(shared.value).encode(texts)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": pd.Series(ids, index=batch.index, dtype=object)})
 
     return documents.select("doc_id", "text").mapInPandas(encode, "doc_id BIGINT, ids BINARY")
