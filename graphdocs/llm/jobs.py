@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe
+from graphdocs.llm import byte_bpe, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
     return byte_bpe.token_digests(table(spark, folder, "documents"), byte_bpe.read_vocabulary())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on labelled documents and score every document."""
+    return toxicity.predictions(table(spark, folder, "documents"), table(spark, folder, "labels"))
