@@ -20,9 +20,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -34,7 +33,7 @@ SPLIT_PATTERN = (
 )
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 PORTION = 2_500_000
 
 _LEFT = 1 << 32
@@ -205,21 +204,15 @@ def read_vocabulary(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def portions(texts: pd.Series) -> Iterator[list[str]]:
-    """Runs of whole texts of about ``PORTION`` characters, which bounds the index of new words."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size > PORTION:
-            yield part
-            part, size = [], 0
-    yield part
+def portions(batch: pd.DataFrame, column: str) -> Iterator[pd.DataFrame]:
+    """Runs of whole rows of about ``PORTION`` characters, which bounds the index of new words."""
+    portion = batch[column].str.len().fillna(0).cumsum() // PORTION
+    for _, part in batch.groupby(portion.to_numpy(), sort=False):
+        yield part
 
 
-def encoded(documents: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``doc_id`` and ``ids`` of every text.
+def tokenized(documents: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``doc_id``, the token ``ids`` of every text, and ``decoded``, the bytes these ids stand for.
 
     Null and empty texts have no ids.  Repeated rows give repeated rows; other
     columns of ``documents`` are ignored.
@@ -227,29 +220,20 @@ def encoded(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merges = merges_of(shared.value)
         for batch in batches:
-            ids = [i for texts in portions(batch["text"]) for i in merges_of(shared.value).encode(texts)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": pd.Series(ids, index=batch.index, dtype=object)})
+            for part in portions(batch, "text"):
+                ids = merges.encode([text or "" for text in part["text"]])
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": [*map(merges.decode, ids)]})
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id BIGINT, ids BINARY")
-
-
-def decoded(ids: Column, spark: SparkSession, vocabulary: bytes) -> Column:
-    """The bytes that a column of token ids stands for."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        return pd.Series([merges_of(shared.value).decode(i or b"") for i in column], dtype=object)
-
-    return decode(ids)
+    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id BIGINT, ids BINARY, decoded BINARY")
 
 
 def token_digests(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per document the number of tokens and the digests of its ids and of the text they decode to."""
-    return encoded(documents, vocabulary).select(
+    return tokenized(documents, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), documents.sparkSession, vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
