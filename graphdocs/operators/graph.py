@@ -1,9 +1,8 @@
 """Graph jobs over redirects, page links and the class hierarchy.
 
-Iterative algorithms run as a short driver loop of DataFrame joins, one
-round per step, each round's state written with ``checkpoint()`` to the
-shared checkpoint folder so lineage stays short and a lost executor costs one
-round.  The loop only collects one count per round, never the data.
+Iterative jobs run as a driver loop of DataFrame joins until nothing changes.
+Each step's state is written to the shared folder, so lineage stays short and
+a lost executor costs one step.  Only counts reach the driver, never the data.
 """
 
 from __future__ import annotations
@@ -11,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphdocs.operators import components
 from graphdocs.operators.documents import field_of
+from graphdocs.plans.tables import stored
 from graphdocs.vocabulary import OWL_CLASS, OWL_THING, RDF_TYPE, REDIRECT, REDIRECT_PREDICATE, SUBCLASS_OF, WIKI_LINK_PREDICATE
 
-MAX_ROUNDS = 200
-
 
 def redirect_edges(dump_triples: DataFrame, feed_triples: DataFrame | None) -> DataFrame:
     """Distinct ``(alias, target)`` redirect edges with ``in_data`` and ``in_feed`` flags."""
@@ -52,7 +51,7 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     resolved = state.where("done").count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         ahead = state.select(
             F.col("alias").alias("p"), F.col("p").alias("p2"), F.col("h").alias("h2"), F.col("done").alias("d2")
         )
@@ -71,28 +70,11 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``iri, cluster, size``: each IRI of an undirected edge list with the smallest IRI of its component.
-
-    Minimum-label propagation, one join and one partially aggregated
-    ``min`` per round, until no label changes.
-    """
-    und = edges.select(F.col("alias").alias("a"), F.col("target").alias("b"))
-    und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "iri").checkpoint()
-    for _ in range(MAX_ROUNDS):
-        pushed = und.join(labels.select(F.col("iri").alias("a"), "label"), "a").groupBy("b").agg(F.min("label").alias("cand"))
-        new = (
-            labels.join(pushed.withColumnRenamed("b", "iri"), "iri", "left")
-            .select("iri", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_chg"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("_chg")).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("iri", F.col("label").alias("cluster"), "size")
+def redirect_clusters(edges: DataFrame) -> DataFrame:
+    """``iri, cluster, size``: each IRI of an undirected edge list with the smallest IRI of its component."""
+    found = stored(components.connected_components(edges, "alias", "target"), "clusters")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("iri"), F.col("component").alias("cluster"), "size")
 
 
 def dangling_redirects(edges: DataFrame, dump_triples: DataFrame) -> DataFrame:
@@ -144,18 +126,18 @@ def subclass_edges(ontology_triples: DataFrame) -> DataFrame:
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
-    """All ``(sub, sup)`` pairs joined by one or more edges; semi-naive, cycles terminate."""
-    closure = edges.checkpoint()
-    delta = closure
-    for _ in range(MAX_ROUNDS):
-        step = delta.alias("d").join(edges.alias("e"), F.col("d.sup") == F.col("e.sub")).select(
-            F.col("d.sub").alias("sub"), F.col("e.sup").alias("sup")
-        ).distinct()
-        delta = step.join(closure, ["sub", "sup"], "left_anti").checkpoint()
-        if delta.count() == 0:
-            break
-        closure = closure.unionByName(delta).checkpoint()
-    return closure
+    """All ``(sub, sup)`` pairs joined by one or more edges, with the fewest ``steps``; cycles end by themselves.
+
+    Each round joins the paths found so far end to end, so their length doubles.
+    """
+    paths = stored(edges.select("sub", "sup", F.lit(1).cast("bigint").alias("steps")).distinct(), "paths")
+    last = None
+    while (now := paths.agg(F.count("*"), F.sum("steps")).first()) != last:
+        last = now
+        onward = paths.select(F.col("sub").alias("sup"), F.col("sup").alias("end"), F.col("steps").alias("more"))
+        longer = paths.join(onward, "sup").select("sub", F.col("end").alias("sup"), (F.col("steps") + F.col("more")).alias("steps"))
+        paths = stored(paths.unionByName(longer).groupBy("sub", "sup").agg(F.min("steps").alias("steps")), "paths")
+    return paths
 
 
 def type_closure(documents: DataFrame, closure: DataFrame) -> DataFrame:
@@ -172,34 +154,21 @@ def class_depths(ontology_triples: DataFrame) -> DataFrame:
         ontology_triples.where((F.col("pred") == RDF_TYPE) & (F.col("obj") == OWL_CLASS))
         .select(F.col("subj").alias("class")).distinct()
     )
-    edges = subclass_edges(ontology_triples).checkpoint()
-    # Breadth-first from owl:Thing against the edge direction.
-    depth = edges.sparkSession.createDataFrame([(OWL_THING, 0)], "iri STRING, depth INT")
-    frontier = depth
-    for level in range(1, MAX_ROUNDS):
-        reached = (
-            edges.join(frontier.select(F.col("iri").alias("sup")), "sup")
-            .select(F.col("sub").alias("iri")).distinct()
-            .join(depth, "iri", "left_anti")
-            .withColumn("depth", F.lit(level))
-            .checkpoint()
-        )
-        if reached.count() == 0:
-            break
-        depth = depth.unionByName(reached).checkpoint()
-        frontier = reached
+    edges = subclass_edges(ontology_triples)
     closure = transitive_closure(edges)
+    depth = closure.where(F.col("sup") == OWL_THING).select(F.col("sub").alias("class"), F.col("steps").alias("depth"))
+    if_root = F.when(F.col("class") == OWL_THING, 0).otherwise(F.col("depth"))
     ancestors = closure.where(F.col("sub") != F.col("sup")).groupBy(F.col("sub").alias("class")).agg(
         F.count(F.lit(1)).alias("ancestors")
     )
     parents = edges.groupBy(F.col("sub").alias("class")).agg(F.array_sort(F.collect_set("sup")).alias("parents"))
     return (
-        classes.join(depth.withColumnRenamed("iri", "class"), "class", "left")
+        classes.join(depth, "class", "left")
         .join(ancestors, "class", "left")
         .join(parents, "class", "left")
         .select(
             "class",
-            F.col("depth").cast("int").alias("depth"),
+            if_root.cast("int").alias("depth"),
             F.coalesce("ancestors", F.lit(0)).cast("bigint").alias("ancestors"),
             F.coalesce("parents", F.array().cast("array<string>")).alias("parents"),
         )
@@ -207,10 +176,9 @@ def class_depths(ontology_triples: DataFrame) -> DataFrame:
 
 
 def class_entity_counts(closed_types: DataFrame) -> DataFrame:
-    """Per class: distinct entities having it, and those having it directly."""
+    """Per class: entities having it, and those having it directly; each pair of the closure occurs once."""
     return closed_types.groupBy("class").agg(
-        F.countDistinct("uri").alias("entities"),
-        F.countDistinct(F.when(F.col("direct"), F.col("uri"))).alias("direct_entities"),
+        F.count("uri").alias("entities"), F.count_if("direct").alias("direct_entities")
     )
 
 
@@ -229,49 +197,40 @@ def inlink_counts(dump_triples: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(dump_triples: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def pagerank(dump_triples: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, rounds: int = 6) -> DataFrame:
     """PageRank over distinct page links without self-links: ``uri, rank, outdegree``.
 
-    Power iteration with the rank of dangling nodes spread evenly.  Edges are
-    hash-partitioned by source once and checkpointed; each round joins them
-    with the ranks, aggregates by target and stops once no node's rank moves
-    by more than ``tolerance`` relative to itself (the remaining error is then
-    below ``tolerance * damping / (1 - damping)``).
+    The share of pages without links is spread evenly, so it only scales the
+    result: ranks grow from a constant 1 and are divided by their sum at the
+    end.  Steps of ``rounds`` rounds run until no rank moves by more than
+    ``tolerance`` of itself in a round; what is missing is then below
+    ``tolerance * damping / (1 - damping)`` of it.
     """
     edges = (
         link_lines(dump_triples).select(F.col("subj").alias("src"), F.col("obj").alias("dst"))
         .where(F.col("src") != F.col("dst")).distinct()
     )
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.repartition(parts, "src").checkpoint()
+    edges = stored(edges, "page-links")
+    outdegree = edges.groupBy(F.col("src").alias("uri")).agg(F.count(F.lit(1)).alias("outdegree"))
     nodes = edges.select(F.col("src").alias("uri")).unionByName(edges.select(F.col("dst").alias("uri"))).distinct()
-    outdeg = edges.groupBy(F.col("src").alias("uri")).agg(F.count(F.lit(1)).alias("outdegree"))
-    nodes = nodes.join(outdeg, "uri", "left").select(
-        "uri", F.coalesce("outdegree", F.lit(0)).cast("bigint").alias("outdegree")
+    nodes = stored(
+        nodes.join(outdegree, "uri", "left").select("uri", F.coalesce("outdegree", F.lit(0)).cast("bigint").alias("outdegree")),
+        "pages",
     )
-    ranks = nodes.withColumn("rank", F.lit(1.0)).checkpoint()
-    n = ranks.count()
-    if n == 0:
-        return ranks.select("uri", "rank", "outdegree")
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling = 1.0 / n * ranks.where(F.col("outdegree") == 0).count()
-    for _ in range(MAX_ROUNDS):
-        share = ranks.where(F.col("outdegree") > 0).select(
-            F.col("uri").alias("src"), (F.col("rank") / F.col("outdegree")).alias("w")
-        )
-        incoming = edges.join(share, "src").groupBy(F.col("dst").alias("uri")).agg(F.sum("w").alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(incoming, "uri", "left").select(
-            "uri", "outdegree",
-            (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
-        ).checkpoint()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("moved"),
-            F.coalesce(F.sum(F.when(F.col("outdegree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"]
-        if stats["moved"] < tolerance:
-            break
-    return ranks.select("uri", "rank", "outdegree")
+    links = stored(
+        edges.join(outdegree.withColumnRenamed("uri", "src"), "src").select("src", "dst", (F.lit(damping) / F.col("outdegree")).alias("part")),
+        "page-links",
+    )
+    # Only pages that are linked to differ from 1, so the others need no row here.
+    linked = stored(links.groupBy(F.col("dst").alias("uri")).agg((1 + F.sum("part")).alias("rank"), F.lit(1.0).alias("old")), "ranks")
+    while (linked.agg(F.max(1 - F.col("old") / F.col("rank"))).first()[0] or 0.0) > tolerance:
+        for _ in range(rounds):
+            known = linked.select(F.col("uri").alias("src"), "rank")
+            inflow = links.join(known, "src", "left").groupBy(F.col("dst").alias("uri")).agg(
+                (1 + F.sum(F.col("part") * F.coalesce("rank", F.lit(1.0)))).alias("new")
+            )
+            linked = linked.select("uri", F.col("rank").alias("old")).join(inflow, "uri").select("uri", F.col("new").alias("rank"), "old")
+        linked = stored(linked, "ranks")
+    ranks = nodes.join(linked, "uri", "left").select("uri", F.coalesce("rank", F.lit(1.0)).alias("rank"), "outdegree")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.withColumn("rank", F.col("rank") / F.lit(total or 1.0))

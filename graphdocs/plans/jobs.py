@@ -290,7 +290,7 @@ def resolve_redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def redirect_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """IRIs connected by redirects grouped into clusters named by their smallest IRI."""
-    return graph.connected_components(_edges(Tables(spark, folder)))
+    return graph.redirect_clusters(_edges(Tables(spark, folder)))
 
 
 def attach_feed_aliases(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +53,13 @@ class Tables:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``).
 
-    Jobs never fall back to a machine-local folder: on a cluster every
-    executor must see what is written.  Set the folder with
-    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    On a cluster every executor must see what is written, so the folder has to
+    be set with ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    Only a session that runs in a single process gets a temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graphdocs-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -70,11 +71,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/graphdocs/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI (other schemes are returned unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    """Whether a ``file:`` or plain local path exists."""
-    return os.path.exists(local_path(path))
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once as Parquet in the shared folder: later steps neither repeat the work nor lose it."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

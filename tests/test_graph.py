@@ -74,12 +74,27 @@ def brute_components(pairs):
     return {v: (min(members), len(members)) for members in groups.values() for v in members}
 
 
-def test_connected_components_matches_union_find(spark):
+def test_clusters_match_union_find(spark):
     pairs = EDGES + [("k9", "k1"), ("k5", "k9"), ("k2", "k5")]
-    got = {r.iri: (r.cluster, r.size) for r in graph.connected_components(edges_df(spark, pairs)).collect()}
+    got = {r.iri: (r.cluster, r.size) for r in graph.redirect_clusters(edges_df(spark, pairs)).collect()}
     assert got == brute_components(pairs)
 
 
+def test_a_long_chain_is_one_cluster(spark):
+    pairs = [(f"n{(i * 7) % 501:03d}", f"n{((i + 1) * 7) % 501:03d}") for i in range(500)] + [("hub", f"h{i}") for i in range(50)]
+    got = {r.iri: (r.cluster, r.size) for r in graph.redirect_clusters(edges_df(spark, pairs)).collect()}
+    assert got == brute_components(pairs)
+    assert got["n000"] == ("n000", 501)
+
+
+def test_deep_classes_have_every_ancestor(spark):
+    chain = [f"C{i:03d}" for i in range(300)] + [OWL_THING]
+    rows = [(a, SUBCLASS_OF, b) for a, b in zip(chain, chain[1:])] + [(c, RDF_TYPE, OWL_CLASS) for c in chain[:-1]]
+    df = spark.createDataFrame(rows, "subj STRING, pred STRING, obj STRING")
+    got = {r["class"]: (r.depth, r.ancestors) for r in graph.class_depths(df).collect()}
+    assert got == {c: (300 - i, 300 - i) for i, c in enumerate(chain[:-1])}
+
+
 def brute_closure(pairs):
     succ = {}
     for a, b in pairs:
