@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, toxicity
+from graphdocs.llm import byte_bpe, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and group those whose fingerprints are close."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
     return byte_bpe.token_digests(table(spark, folder, "documents"), byte_bpe.read_vocabulary())
