@@ -33,8 +33,8 @@ SPLIT_PATTERN = (
 )
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
-REMEMBERED_WORDS = 500_000
-PORTION = 2_500_000
+REMEMBERED_WORDS = 1_000_000
+PORTION = 5_000_000
 
 _LEFT = 1 << 32
 
