@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, decontamination, simhash, toxicity, warc
+from graphdocs.llm import byte_bpe, decontamination, secrets, simhash, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +16,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"))
 
 
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passwords, access keys and long hexadecimal strings in documents."""
+    return secrets.report(table(spark, folder, "documents"))
+
+
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Find the benchmark passages that stand in documents."""
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
