@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges of the last one from a written table, and only its size and checksum reach the
     driver.  Edges with a null end are ignored.
     """
-    given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    given = stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL"), "links")
     links = stored(given.where("u <> v").distinct(), "links")
     last = None
     while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != last:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphdocs.sources.lines import (
     CHANGESET_DDL,
@@ -76,3 +77,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """A written table, with a broadcast hint if it has at most ``rows`` rows; beyond that Spark joins by shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
