@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, decontamination, secrets, simhash, toxicity, warc
+from graphdocs.llm import byte_bpe, decontamination, lines, secrets, simhash, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +36,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.predictions(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each line of the documents once, near copies included."""
+    return lines.without_repeated_lines(table(spark, folder, "documents"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into web archives, read these back, and return what each record says."""
     records = warc.archived(table(spark, folder, "pages"))
