@@ -176,7 +176,8 @@ def read_records(packages: DataFrame) -> DataFrame:
     def page_of(record_id: str) -> int:
         return int(record_id.removeprefix("<urn:page:").removesuffix(">"))
 
-    spread = ranges(packages).repartition("package", "start")
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = ranges(packages).repartition(tasks, "package", "start")  # a few rows here stand for many bytes
     schema = "page_id BIGINT, url STRING, payload BINARY, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to STRING"
     return spread.mapInPandas(fetch, schema).withColumn("refers_to", F.col("refers_to").cast("bigint"))
 
