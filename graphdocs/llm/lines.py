@@ -1,8 +1,7 @@
 """Fuzzy line deduplication: lines that are nearly the same across all documents are kept once.
 
-Each line gets a SimHash of its words.  Lines of similar length that agree in
-one of four blocks of it are candidates, and word-level edit similarity
-decides.  Linked lines form groups, and of each group the first line stays.
+Each line gets a SimHash of its words.  Lines that agree in one of three blocks
+of it are candidates, and word-level edit similarity decides.  Linked lines form groups, and of each group the first line stays.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from graphdocs.plans.tables import broadcast_if_small, stored
 
 SIMILARITY = 0.8
 
-# Lines whose hashes differ in three bits or fewer always share a block.  Those
+# Lines whose hashes differ in two bits or fewer always share a block.  Those
 # that share one and differ in up to this many are compared too.
 MOST_BITS = 10
-BLOCK_BITS = 16
+BLOCK_BITS = 21
 
 # Three counters of 21 bits share a number, so a hash has 63 bits.  The counters
 # hold two million words; a longer line is sure to be matched only by equal ones.
@@ -44,9 +43,10 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     ``line`` is equal for equal lines, ``n`` counts words, and a bit of
     ``bits`` is set if most words have it.
     """
-    lines = documents.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("at", "text")).where("trim(text) <> ''")
-    words = lines.select("doc_id", "at", F.xxhash64(F.lower(F.trim("text"))).alias("line"), F.explode(words_of(F.col("text"))).alias("word"))
-    hashed = words.select("doc_id", "at", "line", F.xxhash64("word").alias("h"))
+    lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
+    lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
+    split = lines.select("doc_id", "at", F.xxhash64("text").alias("line"), F.split("text", " ").alias("words"))
+    hashed = split.select("doc_id", "at", "line", F.explode("words").alias("word")).select("doc_id", "at", "line", F.xxhash64("word").alias("h"))
     counted = hashed.groupBy("doc_id", "at", "line").agg(
         F.count("*").alias("n"),
         *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_COUNTER_BITS)],
@@ -59,18 +59,13 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     return counted.select("doc_id", "at", "line", "n", bits.alias("bits"))
 
 
-def in_blocks(lines: DataFrame, later: int) -> DataFrame:
-    """Distinct lines under a key of block, its bits, and length class; ``later`` adds the next longer classes.
-
-    Lines as similar as asked are at most one class apart.
-    """
-    longer = F.floor(F.log(F.col("n")) / F.log(F.lit(1 / SIMILARITY)))
+def in_blocks(lines: DataFrame) -> DataFrame:
+    """Each line three times, under a key made of a block's number and its bits."""
     keys = [
-        F.xxhash64(F.lit(block), F.shiftrightunsigned("bits", block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)), longer + more)
-        for block in range(4)
-        for more in range(later + 1)
+        F.shiftrightunsigned("bits", block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) + F.lit(block << BLOCK_BITS)
+        for block in range(3)
     ]
-    return lines.select("line", "n", "bits", F.explode(F.array(*keys)).alias("block"))
+    return lines.select("*", F.explode(F.array(*keys)).alias("block"))
 
 
 def alike(a: str, b: str) -> Column:
@@ -104,19 +99,20 @@ def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     Lines of a block are first compared with its smallest one, which joins
     most copies of a template.  Only lines still apart are then compared in pairs.
     """
-    blocks = in_blocks(lines, 0)
-    lead = in_blocks(lines, 1).groupBy("block").agg(F.min(F.struct("line", "bits", "n")).alias("lead")).select("block", "lead.*")
+    blocks = in_blocks(lines.select("line", "n", "bits"))
+    lead = blocks.groupBy("block").agg(F.min(F.struct("line", "bits", "n")).alias("lead"), F.count("*").alias("held"))
+    lead = lead.where("held > 1").select("block", "lead.*")
     near_lead = blocks.alias("x").join(lead.alias("y"), "block").where((F.col("x.line") != F.col("y.line")) & alike("x", "y"))
     links = verified(near_lead.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")), lines, documents)
     links = stored(links, "line-links")
     joined = stored(connected_components(links, "a", "b"), "line-groups")
     grouped = lines.join(joined.withColumnRenamed("node", "line"), "line", "left").select("line", "n", "bits", F.coalesce("component", "line").alias("part"))
     grouped = stored(grouped, "lines")
-    part = grouped.select("line", "part")
-    x = in_blocks(grouped, 0).join(part, "line")
-    y = in_blocks(grouped, 1).join(part, "line")
-    apart = x.alias("x").join(y.alias("y"), (F.col("x.block") == F.col("y.block")) & (F.col("x.part") != F.col("y.part")) & alike("x", "y"))
-    more = verified(apart.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")), lines, documents)
+    blocks = in_blocks(grouped)
+    apart = blocks.alias("x").join(
+        blocks.alias("y"), (F.col("x.block") == F.col("y.block")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.part") != F.col("y.part")) & alike("x", "y")
+    )
+    more = verified(apart.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), lines, documents)
     return connected_components(links.unionByName(more), "a", "b")
 
 
