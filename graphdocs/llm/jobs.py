@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, decontamination, lines, neighbours, secrets, simhash, toxicity, warc
+from graphdocs.llm import byte_bpe, context_trees, decontamination, lines, neighbours, secrets, simhash, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +26,11 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Score how well the corpus predicts each document."""
+    return context_trees.scores(table(spark, folder, "documents"))
+
+
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the five nearest vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"))
