@@ -41,21 +41,23 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, at, line, n, bits``: each line that is not blank, by document and place, with its hashes.
 
     ``line`` is equal for equal lines, ``n`` counts words, and a bit of
-    ``bits`` is set if most words have it.
+    ``bits`` is set if most of its different words have it.  A word counts once, or
+    the bars of a table row would outvote what stands between them.
     """
     lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
     lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
     split = lines.select("doc_id", "at", F.xxhash64("text").alias("line"), F.split("text", " ").alias("words"))
-    hashed = split.select("doc_id", "at", "line", F.explode("words").alias("word")).select("doc_id", "at", "line", F.xxhash64("word").alias("h"))
-    counted = hashed.groupBy("doc_id", "at", "line").agg(
-        F.count("*").alias("n"),
+    each = split.select("doc_id", "at", "line", F.size("words").alias("n"), F.explode(F.array_distinct("words")).alias("word"))
+    hashed = each.select("doc_id", "at", "line", "n", F.xxhash64("word").alias("h"))
+    counted = hashed.groupBy("doc_id", "at", "line", "n").agg(
+        F.count("*").alias("different"),
         *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_COUNTER_BITS)],
     )
     bits = F.lit(0).cast("bigint")
     for k in range(_COUNTER_BITS):
         for field in range(3):
             ones = F.shiftrightunsigned(f"c{k}", field * _COUNTER_BITS).bitwiseAND(F.lit((1 << _COUNTER_BITS) - 1))
-            bits = bits.bitwiseOR(F.when(2 * ones > F.col("n"), F.lit(1 << (k + field * _COUNTER_BITS))).otherwise(F.lit(0)))
+            bits = bits.bitwiseOR(F.when(2 * ones > F.col("different"), F.lit(1 << (k + field * _COUNTER_BITS))).otherwise(F.lit(0)))
     return counted.select("doc_id", "at", "line", "n", bits.alias("bits"))
 
 

@@ -56,7 +56,7 @@ def test_bits_are_those_of_most_words(spark):
     from pyspark.sql import functions as F
 
     words = "to be or not to be that is the question".split()
-    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in words], "w STRING").select(F.xxhash64("w")).collect()]
+    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in sorted(set(words))], "w STRING").select(F.xxhash64("w")).collect()]
     want = sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     row = hashed_lines(spark.createDataFrame([(1, " ".join(words))], "doc_id BIGINT, text STRING")).first()
     assert (row.n, row.bits) == (len(words), want)
