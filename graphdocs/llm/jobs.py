@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, context_trees, decontamination, lines, neighbours, secrets, simhash, toxicity, warc
+from graphdocs.llm import byte_bpe, chats, context_trees, decontamination, lines, neighbours, secrets, simhash, toxicity, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def format_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Render logged conversations, leaving out those that longer ones begin with."""
+    return chats.formatted(table(spark, folder, "conversations"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and group those whose fingerprints are close."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
