@@ -30,7 +30,7 @@ DEPTH = 4
 # Stands before and after each text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
 END_WORD = b" "
-SLICE = 4_000_000
+SLICE = 1_000_000
 
 
 def strings(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,7 +54,8 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
-    return np.array([xxh64_intdigest(word) for word in words], dtype=np.uint64).view(np.int64)
+    """Hashes of 63 bits, made negative to stand apart from byte strings."""
+    return -1 - (np.array([xxh64_intdigest(word) for word in words], dtype=np.uint64) >> np.uint64(1)).view(np.int64)
 
 
 def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +74,6 @@ def counted(texts: pd.DataFrame, depth: int) -> pd.DataFrame:
         words.update(words_of(text) if teaches else dict.fromkeys(words_of(text), 0))
     return pd.DataFrame({
         "bucket": texts["bucket"].iloc[0],
-        "word": np.repeat([False, True], [len(grams), len(words)]),
         "key": np.concatenate([grams, word_keys([*words])]),
         "n": np.concatenate([n_grams, [*words.values()]]).astype(np.int64),
     })
@@ -82,7 +82,7 @@ def counted(texts: pd.DataFrame, depth: int) -> pd.DataFrame:
 def scored(texts: pd.DataFrame, values: pd.DataFrame, depth: int, taught: int, known: int) -> pd.DataFrame:
     """Scores of a bucket's texts from the values of its byte strings and words."""
     data = [text.encode() for text in texts["text"]]
-    grams, words = values[~values["word"]], values[values["word"]]
+    grams, words = values[values["key"] >= 0], values[values["key"] < 0]
     place, chance = pd.Index(grams["key"]), grams["value"].to_numpy()
     score = np.zeros(len(data))
     for code, own in strings(data, depth):
@@ -170,18 +170,19 @@ def scores(documents: DataFrame, depth: int = DEPTH) -> DataFrame:
     that are not held out, nine tenths by the checksum of their id.  Null texts
     are empty; repeated rows give repeated rows; other columns are ignored.
     """
-    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2, 1)
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
         (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0).alias("held_out"),
         F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    held = stored(texts.groupBy("bucket").applyInPandas(lambda t: counted(t, depth), "bucket INT, word BOOLEAN, key BIGINT, n BIGINT"), "corpus-counts")
-    totals = stored(held.groupBy("word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    taught, known = totals.where("word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    chances = predicted(totals.where("NOT word").select("key", "n"), depth).select(F.lit(False).alias("word"), "key", "value")
-    values = totals.where("word").select("word", "key", F.col("n").cast("double").alias("value")).unionByName(chances)
-    wanted = held.select("bucket", "word", "key").join(values, ["word", "key"])
+    found = texts.groupBy("bucket").applyInPandas(lambda t: counted(t, depth), "bucket INT, key BIGINT, n BIGINT")
+    totals = stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("bucket").alias("buckets")), "corpus-counts")
+    words, grams = totals.where("key < 0"), totals.where("key >= 0")
+    taught, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    chances = grams.select("key", "buckets").join(predicted(grams.select("key", "n"), depth), "key")
+    values = words.select("key", "buckets", F.col("n").cast("double").alias("value")).unionByName(chances)
+    wanted = values.select("key", "value", F.explode("buckets").alias("bucket"))
     schema = "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE"
     return texts.groupBy("bucket").cogroup(wanted.groupBy("bucket")).applyInPandas(lambda t, v: scored(t, v, depth, taught, known), schema)
