@@ -43,34 +43,32 @@ _MARK = "\u0000"
 _REWRITE = _MARK + "$1>$2>$3>$5>$6>$4"
 
 
-def strict_parts(value: Column) -> Column:
-    """Struct ``(parsed, subj, pred, obj, lang, datatype, literal)`` of a line under the strict grammar.
+def strict_match(value: Column) -> Column:
+    """The line rewritten to its groups, or as it was if it is no statement."""
+    return F.regexp_replace(value, F.lit(STRICT_STATEMENT), F.lit(_REWRITE))
 
-    ``parsed`` is false when the line is not a statement; the other fields are
-    then null.  ``literal`` tells a literal object from an IRI object (an empty
-    literal ``""`` is a literal with empty text).
-    """
-    rewritten = F.regexp_replace(value, F.lit(STRICT_STATEMENT), F.lit(_REWRITE))
-    parsed = rewritten.startswith(_MARK) & ~value.startswith(_MARK)
-    parts = F.split(F.substring(rewritten, 2, 2147483647), ">", 6)
-    iri_obj = parts.getItem(2)
-    literal = iri_obj == F.lit("")
 
-    def part(i: int) -> Column:
-        return F.when(parsed, parts.getItem(i))
+def strict_parts(value: Column, match: Column) -> Column:
+    """The groups of a rewritten line; null if it is no statement, as one that starts with the marker itself."""
+    return F.when(match.startswith(_MARK) & ~value.startswith(_MARK), F.split(F.substring(match, 2, 2147483647), ">", 6))
 
-    def optional(i: int) -> Column:
-        return F.when(parsed & (parts.getItem(i) != F.lit("")), parts.getItem(i))
 
-    return F.struct(
-        parsed.alias("parsed"),
-        part(0).alias("subj"),
-        part(1).alias("pred"),
-        F.when(parsed, F.when(literal, parts.getItem(5)).otherwise(iri_obj)).alias("obj"),
-        optional(3).alias("lang"),
-        optional(4).alias("datatype"),
-        F.when(parsed, literal).alias("literal"),
-    )
+def strict_columns(parts: Column) -> list[Column]:
+    """``parsed, subj, pred, obj, lang, datatype, literal`` from the groups of a line, which are null if it did not parse.
+
+    ``literal`` tells a literal object from an IRI object (an empty literal
+    ``""`` is a literal with empty text).
+    """
+    literal = parts.getItem(2) == F.lit("")
+    return [
+        parts.isNotNull().alias("parsed"),
+        parts.getItem(0).alias("subj"),
+        parts.getItem(1).alias("pred"),
+        F.when(literal, parts.getItem(5)).otherwise(parts.getItem(2)).alias("obj"),
+        F.nullif(parts.getItem(3), F.lit("")).alias("lang"),
+        F.nullif(parts.getItem(4), F.lit("")).alias("datatype"),
+        literal.alias("literal"),
+    ]
 
 
 def is_strict_statement(value: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +23,8 @@ def empty_list() -> Column:
 
 def field_of(pred: Column, vocabulary: Mapping[str, str] = PREDICATE_FIELDS) -> Column:
     """The document field of a predicate by exact, case-sensitive match; null when unknown."""
-    mapping = F.create_map(*[F.lit(x) for x in chain(*vocabulary.items())])
-    return F.try_element_at(mapping, pred)
+    fields = F.map_from_arrays(F.lit(list(vocabulary)), F.lit(list(vocabulary.values())))
+    return F.try_element_at(fields, pred)
 
 
 def map_predicates(triples: DataFrame, vocabulary: Mapping[str, str] = PREDICATE_FIELDS) -> DataFrame:

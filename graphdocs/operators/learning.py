@@ -21,13 +21,16 @@ HOLD_OUT = 5  # one fifth of the rows, by hash, is held out
 
 
 def _tokens(documents: DataFrame) -> F.Column:
-    words = F.filter(
-        F.split(F.lower(F.concat_ws(" ", "description")), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 2
-    )
-    keywords = F.transform("surface_form_keyword", lambda k: F.concat(F.lit("k:"), F.lower(k)))
-    cats = F.transform("category", lambda c: F.concat(F.lit("c:"), c))
-    temps = F.transform("template", lambda t: F.concat(F.lit("t:"), t))
-    return F.concat(keywords, cats, temps, F.transform(words, lambda w: F.concat(F.lit("d:"), w)))
+    """Words of keywords and descriptions, and whole categories and templates, each marked with where it stands."""
+
+    def words(field: str) -> F.Column:
+        return F.filter(F.split(F.lower(F.concat_ws(" ", field)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+    def marked(values: F.Column, mark: str) -> F.Column:
+        return F.transform(values, lambda v: F.concat(F.lit(f"{mark}:"), v))
+
+    keywords, description = words("surface_form_keyword"), words("description")
+    return F.concat(marked(keywords, "k"), marked(F.col("category"), "c"), marked(F.col("template"), "t"), marked(description, "d"))
 
 
 def type_prediction(documents: DataFrame, features: int = 1 << 18) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.functions.grammar import is_blank, strict_parts
-from graphdocs.operators.statements import distinct_statement_lines, parse_triples
+from graphdocs.functions.grammar import is_blank
+from graphdocs.operators.statements import distinct_statement_lines, parse_triples, with_strict_parse
 from graphdocs.vocabulary import REDIRECT, REDIRECT_PREDICATE
 
 
@@ -37,10 +37,8 @@ def redirect_report(feed_lines: DataFrame) -> DataFrame:
     redirect predicate.
     """
     values = distinct_statement_lines(feed_lines).where(~is_blank(F.col("value")))
-    parts = values.select(strict_parts(F.col("value")).alias("t"))
-    pred = F.when(F.col("t.parsed"), F.col("t.pred"))
     return (
-        parts.groupBy(pred.alias("pred"))
+        with_strict_parse(values).groupBy("pred")
         .agg(F.count(F.lit(1)).alias("lines"))
         .select("pred", "lines", F.coalesce(F.col("pred") == REDIRECT_PREDICATE, F.lit(False)).alias("valid"))
     )

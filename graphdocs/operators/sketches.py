@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphdocs.functions.grammar import strict_parts
 from graphdocs.functions.text import lookup_norm
+from graphdocs.operators.statements import with_strict_parse
 
 
 def approx_distinct_subjects(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per source file: a HyperLogLog++ estimate of distinct subjects and the exact parsed-row count."""
-    parsed = lines.select("file_name", strict_parts(F.col("value")).alias("t")).where(F.col("t.parsed"))
+    parsed = with_strict_parse(lines.select("file_name", "value")).where("parsed")
     return parsed.groupBy("file_name").agg(
-        F.approx_count_distinct("t.subj", relative_error).alias("subjects_estimate"),
+        F.approx_count_distinct("subj", relative_error).alias("subjects_estimate"),
         F.count(F.lit(1)).alias("statements"),
     )
 

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphdocs.functions.grammar import is_blank, is_comment, loose_parts, strict_parts
+from graphdocs.functions.grammar import (
+    is_blank,
+    is_comment,
+    is_strict_statement,
+    loose_parts,
+    strict_columns,
+    strict_match,
+    strict_parts,
+)
+from graphdocs.functions.once import with_once
 
 TRIPLE_COLUMNS = ("subj", "pred", "obj", "lang", "datatype")
 
@@ -35,32 +44,29 @@ def distinct_statement_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_strict_parse(lines: DataFrame) -> DataFrame:
-    """Add the strict parse of ``value`` as columns ``parsed, subj, pred, obj, lang, datatype, literal``."""
-    parsed = lines.withColumn("_t", strict_parts(F.col("value")))
-    return parsed.select("*", "_t.*").drop("_t")
+    """Add the strict parse of ``value`` as columns ``parsed, subj, pred, obj, lang, datatype, literal``.
+
+    The pattern runs once for each line, whichever columns and filters follow.
+    """
+    matched = with_once(lines, "_match", strict_match(F.col("value")))
+    split = with_once(matched, "_parts", strict_parts(F.col("value"), F.col("_match")))
+    return split.select(*lines.columns, *strict_columns(F.col("_parts")))
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:
     """Distinct non-comment lines that parse strictly, as ``value, subj, pred, obj, lang, datatype, literal``.
 
-    Filters written after this call on ``pred`` or ``subj`` are pushed below
-    the deduplication by Catalyst, so only the statements a job needs are
-    shuffled.
+    Lines are parsed before they are deduplicated, so filters that follow on
+    ``pred`` or ``subj`` leave only the statements a job needs to be shuffled.
     """
-    return (
-        with_strict_parse(distinct_statement_lines(lines))
-        .where(F.col("parsed"))
-        .drop("parsed")
-    )
+    parsed = with_strict_parse(drop_comments(lines).select("value"))
+    return parsed.where(F.col("parsed")).drop("parsed").distinct()
 
 
 def parse_triples_loose(lines: DataFrame) -> DataFrame:
     """Distinct non-comment lines matched with the loose pattern; empty strings on no match, row kept."""
-    return (
-        distinct_statement_lines(lines)
-        .withColumn("_t", loose_parts(F.col("value")))
-        .select("value", "_t.*")
-    )
+    parsed = with_once(drop_comments(lines).select("value"), "_t", loose_parts(F.col("value")))
+    return parsed.select("value", "_t.*").distinct()
 
 
 def parse_lines(lines: DataFrame, syntax: str = "strict") -> DataFrame:
@@ -82,7 +88,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(is_comment(value), "comment")
         .when(is_blank(value), "blank")
-        .when(strict_parts(value).getField("parsed"), "statement")
+        .when(is_strict_statement(value), "statement")
         .otherwise("rejected")
     )
     return lines.withColumn("kind", kind)
@@ -135,10 +141,7 @@ def syntax_mode_diff(lines: DataFrame) -> DataFrame:
     ``strict_obj`` is null when the strict parse fails; ``loose_obj`` is '' when
     the loose pattern fails.  Values failing both are not listed.
     """
-    both = (
-        with_strict_parse(distinct_statement_lines(lines))
-        .withColumn("_l", loose_parts(F.col("value")))
-    )
+    both = with_once(with_strict_parse(distinct_statement_lines(lines)), "_l", loose_parts(F.col("value")))
     loose_ok = F.col("_l.subj") != ""
     differs = (
         (F.col("parsed") & ~loose_ok)

@@ -18,8 +18,9 @@ from graphdocs.operators import changes, graph, learning, lookup, sketches
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
+from graphdocs.plans import publish
 from graphdocs.plans.documents import build_documents, entity_facts, feed_aliases
-from graphdocs.plans.tables import Tables, fresh_folder
+from graphdocs.plans.tables import Tables, fresh_folder, stored
 from graphdocs.sources import sinks
 from graphdocs.vocabulary import DOCUMENT_COLUMNS, SAME_AS_PREDICATE, URI
 
@@ -209,10 +210,7 @@ def entity_documents_loose(spark: SparkSession, folder: str) -> DataFrame:
 def index_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Build the documents with the feed, publish them to a target folder and read it back."""
     t = Tables(spark, folder)
-    documents = build_documents(t.dump(), t.feed())
-    target = fresh_folder(spark, "index")
-    sinks.publish_snapshot(documents, target, "parquet")
-    return sinks.read_snapshot(spark, target, "parquet")
+    return publish.index_entities(t.dump(), t.feed(), fresh_folder(spark, "index"))
 
 
 def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +223,7 @@ def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_export(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk lines of the documents, written as text files to a new folder."""
-    lines = sinks.bulk_lines(entity_documents(spark, folder), "entities", URI)
+    lines = stored(sinks.bulk_lines(entity_documents(spark, folder), "entities", URI), "bulk-lines")
     target = fresh_folder(spark, "bulk")
     sinks.write_bulk(lines, target)
     return lines

@@ -1,163 +1,67 @@
-"""Streams over the change feed and the lookup log: exactly-once delivery and final window counts."""
+"""Streams over the change feed and the lookup log: exactly-once delivery and final window counts.
 
-from __future__ import annotations
+Windows close by arrival: a row counts if it arrives before its window's end
+plus a grace period.  That moment is the rows' event time, ``due``.  Rows come in arrival order,
+so a watermark that trails ``due`` by a window and its grace never passes an
+arrival, and Spark emits each window once, when no row can count for it any more.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphdocs.functions.grammar import UNICODE_SPACE, strict_parts
+from graphdocs.functions.grammar import UNICODE_SPACE
 from graphdocs.operators.changes import VALID_OPS, clean_op
+from graphdocs.operators.statements import with_strict_parse
 from graphdocs.sources.lines import CHANGESET_DDL, LOOKUP_DDL
-from graphdocs.streaming.common import path_exists, read_stream, run_batches
+from graphdocs.streaming.common import append_rows, read_stream
 
 
 def dedupe_changes(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
     """Deliver each change once: redelivered copies dropped, ``op`` trimmed and lower-cased.
 
-    Copies are exact, so they share ``received_at``; keying the dedupe state on
-    ``(change_id, received_at)`` with a watermark on ``received_at`` lets the
-    state of old changes expire.  The Parquet file sink with a checkpoint
-    commits each batch exactly once, so restarts neither lose nor repeat rows.
-    """
-    stream = read_stream(spark, source, CHANGESET_DDL)
-    once = (
-        stream.withWatermark("received_at", "2 hours")
-        .dropDuplicates(["change_id", "received_at"])
-        .withColumn("op", clean_op(F.col("op")))
-    )
-    writer = once.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    query = (writer.trigger(availableNow=True) if available_now else writer).start(sink)
-    query.awaitTermination()
-
-
-class FinalWindows:
-    """Window counts emitted once final, from a stream arriving in arrival-time order.
-
-    Each micro-batch stores its prepared rows (idempotently, under its batch
-    id, partitioned by window) and the largest arrival time it saw.  A window
-    is final once the stream has seen an arrival at or after its end plus the
-    grace period, as no later row may count for it; final windows are counted
-    exactly (distinct counts included) from the stored rows and appended once.
+    A copy may come at any time, so the state keeps every ``change_id``.
     """
+    once = read_stream(spark, source, CHANGESET_DDL).dropDuplicates(["change_id"])
+    append_rows(once.withColumn("op", clean_op(F.col("op"))), sink, checkpoint, available_now)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        prepare: Callable[[DataFrame], DataFrame],
-        aggregate: Callable[[DataFrame], DataFrame],
-        grace_seconds: int,
-        row_ddl: str,
-    ):
-        self.spark, self.root, self.prepare, self.aggregate = spark, root.rstrip("/"), prepare, aggregate
-        self.grace = grace_seconds
-        self.row_ddl = row_ddl
 
-    def _rows(self) -> DataFrame:
-        ddl = self.row_ddl + ", batch_id BIGINT, window_key BIGINT"
-        return self.spark.read.schema(ddl).parquet(self.root + "/rows")
+def in_windows(stream: DataFrame, asked: str, arrived: str, minutes: int, grace: int) -> DataFrame:
+    """Add ``window_start`` and ``due``, with its watermark, and drop rows that arrive too late for their window."""
+    size = minutes * 60_000_000
+    micros = F.unix_micros(asked)
+    start = micros - F.pmod(micros, F.lit(size))
+    timed = stream.withColumns({
+        "window_start": F.timestamp_micros(start), "due": F.timestamp_micros(start + size + grace * 60_000_000)
+    })
+    return timed.withWatermark("due", f"{minutes + grace} minutes").where(F.col(arrived) < F.col("due"))
 
-    def _final(self) -> DataFrame | None:
-        path = self.root + "/final"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(batch).withColumn("window_key", F.unix_micros("window_start"))
-        rows.write.mode("overwrite").partitionBy("window_key").parquet(f"{self.root}/rows/batch_id={batch_id}")
-        batch.agg(F.max("arrival").alias("arrival")).write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
-        mark = self.spark.read.parquet(self.root + "/marks").agg(F.max("arrival")).first()[0]
-        if mark is None:
-            return
-        all_rows = self._rows()
-        # Windows whose end plus grace lies at or before the mark; window_key
-        # is the partition column, so the scan below skips other windows.
-        ready = all_rows.where(
-            F.col("window_end") + F.make_dt_interval(secs=F.lit(self.grace)) <= F.lit(mark)
-        ).select("window_key", "window_start").distinct()
-        done = self._final()
-        if done is not None:
-            ready = ready.join(done.select("window_start").distinct(), "window_start", "left_anti")
-        counted = self.aggregate(all_rows.join(ready.select("window_key"), "window_key", "left_semi"))
-        counted.write.mode("overwrite").parquet(f"{self.root}/final/batch_id={batch_id}")
+def count_of(condition: Column) -> Column:
+    return F.sum(condition.cast("bigint"))
 
-    def result(self) -> DataFrame:
-        """Final windows plus the still-open windows counted from what has arrived so far."""
-        all_rows = self._rows()
-        done = self._final()
-        if done is None:
-            return self.aggregate(all_rows)
-        done = done.drop("batch_id")
-        open_rows = all_rows.join(done.select("window_start").distinct(), "window_start", "left_anti")
-        return done.unionByName(self.aggregate(open_rows))
 
-
-def _window(ts: F.Column, seconds: int) -> tuple[F.Column, F.Column]:
-    micros = F.unix_micros(ts)
-    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
-    return start, start + F.make_dt_interval(secs=F.lit(seconds))
-
-
-CHANGE_ROW_DDL = "change_id BIGINT, op STRING, subj STRING, window_end TIMESTAMP, arrival TIMESTAMP, window_start TIMESTAMP"
-
-
-def _prepare_changes(batch: DataFrame) -> DataFrame:
-    start, end = _window(F.col("published_at"), 3600)
-    rows = (
-        batch.where(F.col("published_at").isNotNull())
-        .withColumn("op", clean_op(F.col("op")))
-        .where(F.col("op").isin(*VALID_OPS))
-        .select(
-            "change_id", "op", strict_parts(F.col("value")).getField("subj").alias("subj"),
-            end.alias("window_end"), F.col("received_at").alias("arrival"), start.alias("window_start"),
-        )
-    )
-    return rows.where(F.col("arrival") < F.col("window_end") + F.make_dt_interval(hours=F.lit(6)))
+def changeset_window_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
+    """Append changes and distinct subjects per publication hour and op, six hours after the hour."""
+    rows = in_windows(read_stream(spark, source, CHANGESET_DDL), "published_at", "received_at", 60, 360)
+    valid = rows.withColumn("op", clean_op(F.col("op"))).where(F.col("op").isin(*VALID_OPS))
+    once = with_strict_parse(valid.dropDuplicates(["change_id", "due"]))
+    # Streams have no distinct count: group by subject first, then count the groups.
+    by_subject = once.groupBy("due", "window_start", "op", "subj").agg(F.count("*").alias("n"))
+    counts = by_subject.groupBy("due", "window_start", "op").agg(F.sum("n").alias("changes"), F.count("subj").alias("entities"))
+    append_rows(counts.drop("due"), sink, checkpoint, available_now)
 
 
-def _count_changes(rows: DataFrame) -> DataFrame:
-    once = rows.dropDuplicates(["change_id"])
-    return once.groupBy("window_start", "op").agg(
-        F.count(F.lit(1)).alias("changes"), F.countDistinct("subj").alias("entities")
-    )
-
-
-def changeset_window_counts(spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
-    """Changes per publication hour and op, counted once final (6 hours of grace after the hour)."""
-    job = FinalWindows(spark, root, _prepare_changes, _count_changes, 6 * 3600, CHANGE_ROW_DDL)
-    stream = read_stream(spark, source, CHANGESET_DDL).withColumn("arrival", F.col("received_at"))
-    run_batches(stream, job.handle, checkpoint, available_now)
-    return job.result().select("window_start", "op", "changes", "entities")
-
-
-LOOKUP_ROW_DDL = "session_key STRING, empty BOOLEAN, window_end TIMESTAMP, arrival TIMESTAMP, window_start TIMESTAMP"
-
-
-def _prepare_lookups(batch: DataFrame) -> DataFrame:
-    start, end = _window(F.col("asked_at"), 600)
+def lookup_traffic_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
+    """Append lookups, sessions, anonymous and empty requests per ten minutes of asking, an hour after the window."""
+    rows = in_windows(read_stream(spark, source, LOOKUP_DDL), "asked_at", "logged_at", 10, 60)
     empty = F.col("query_text").isNull() | F.col("query_text").rlike(r"\A" + UNICODE_SPACE + r"*\z")
-    rows = batch.select(
-        "session_key", empty.alias("empty"), end.alias("window_end"), F.col("logged_at").alias("arrival"),
-        start.alias("window_start"),
-    )
-    return rows.where(F.col("arrival") < F.col("window_end") + F.make_dt_interval(hours=F.lit(1)))
-
-
-def _count_lookups(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("lookups"),
-        F.countDistinct("session_key").alias("sessions"),
-        F.count(F.when(F.col("session_key").isNull(), 1)).alias("anonymous"),
-        F.count(F.when(F.col("empty"), 1)).alias("empty"),
+    by_session = rows.groupBy("due", "window_start", "session_key").agg(F.count("*").alias("n"), count_of(empty).alias("empty"))
+    counts = by_session.groupBy("due", "window_start").agg(
+        F.sum("n").alias("lookups"),
+        F.count("session_key").alias("sessions"),
+        F.sum(F.when(F.col("session_key").isNull(), F.col("n")).otherwise(0)).alias("anonymous"),
+        F.sum("empty").alias("empty"),
     )
-
-
-def lookup_traffic_windows(spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
-    """Lookups per ten-minute window of asking time, counted once final (an hour of grace)."""
-    job = FinalWindows(spark, root, _prepare_lookups, _count_lookups, 3600, LOOKUP_ROW_DDL)
-    stream = read_stream(spark, source, LOOKUP_DDL).withColumn("arrival", F.col("logged_at"))
-    run_batches(stream, job.handle, checkpoint, available_now)
-    return job.result().select("window_start", "lookups", "sessions", "anonymous", "empty")
+    append_rows(counts.drop("due"), sink, checkpoint, available_now)

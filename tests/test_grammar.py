@@ -6,8 +6,8 @@ import pytest
 from conftest import lines_df
 from pyspark.sql import functions as F
 
-from graphdocs.functions.grammar import strict_parts
-from graphdocs.operators.statements import parse_triples, parse_triples_loose
+from graphdocs.operators.documents import drop_unmapped
+from graphdocs.operators.statements import parse_triples, parse_triples_loose, with_strict_parse
 
 # (line, loose obj or None for no match, strict obj or None for no parse)
 CASES = [
@@ -62,10 +62,17 @@ def test_comment_and_duplicates_dropped(spark):
 def test_long_literal_does_not_overflow(spark):
     body = "ab\\\"c " * 54_000  # about 320,000 characters with escapes
     line = f'<s> <p> "{body}"@en .'
-    row = lines_df(spark, [line]).select(strict_parts(F.col("value")).alias("t")).collect()[0]["t"]
+    row = with_strict_parse(lines_df(spark, [line])).first()
     assert row["parsed"] and row["obj"] == body
 
 
 def test_value_starting_with_marker_is_not_a_statement(spark):
     df = lines_df(spark, ["\u0000s>p>o>>>x"])
     assert parse_triples(df).collect() == []
+
+
+def test_the_pattern_runs_once_and_the_vocabulary_filters_before_the_shuffle(spark):
+    triples = drop_unmapped(parse_triples(lines_df(spark, ["<s> <p> <o> ."])))
+    plan = triples.where(F.col("subj") != "x")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    assert plan.index("Aggregate") < plan.index("rdf-schema#label") < plan.index("regexp_replace")

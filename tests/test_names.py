@@ -8,7 +8,7 @@ import pytest
 from conftest import lines_df
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from model import clean_space, split_camelcase, surface_forms as model_forms
+from model import clean_space, split_words, surface_forms as model_forms
 from pyspark.sql import functions as F
 
 from graphdocs.functions import names
@@ -82,7 +82,7 @@ def test_name_rules_match_python_definitions(spark, words):
     ).collect()
     for w, r in zip(words, rows):
         assert r["c"] == clean_space(w)
-        assert r["s"] == split_camelcase(w)
+        assert r["s"] == split_words(w)
         assert r["ss"] == r["s"] and r["cc"] == r["c"]
 
 

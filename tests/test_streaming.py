@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from graphdocs.sources.lines import CHANGESET_DDL, LOOKUP_DDL
 from graphdocs.streaming import changes as sc
+from graphdocs.streaming.common import read_documents, upsert_documents, write_documents
 
 T0 = datetime(2024, 5, 1, 10, 0)
 STMT = '<http://dbpedia.org/resource/A> <http://www.w3.org/2000/01/rdf-schema#label> "A"@en .'
@@ -55,8 +56,12 @@ def test_lookup_windows_match_batch_counts(spark, scratch):
     for k in range(0, len(rows), 15):
         append(spark, rows[k:k + 15], LOOKUP_DDL, source)
         sc.lookup_traffic_windows(spark, source, root, ckpt)
-    got = {r.window_start: (r.lookups, r.sessions, r.anonymous, r.empty)
-           for r in sc.lookup_traffic_windows(spark, source, root, ckpt).collect()}
+    end = rows[-1][2] + timedelta(days=3)  # a request long after the others, which closes their windows
+    append(spark, [(99, end, end, None, "x", None, None, None)], LOOKUP_DDL, source)
+    sc.lookup_traffic_windows(spark, source, root, ckpt)
+    found = spark.read.parquet(root).collect()
+    got = {r.window_start: (r.lookups, r.sessions, r.anonymous, r.empty) for r in found}
+    assert len(got) == len(found)
 
     want = {}
     for _, asked, logged, session, query, *_ in rows:
@@ -69,3 +74,35 @@ def test_lookup_windows_match_batch_counts(spark, scratch):
             empty + (query is None or query.strip() == ""),
         )
     assert got == {k: (n, len(s), a, e) for k, (n, s, a, e) in want.items()}
+
+
+def test_change_windows_survive_restarts(spark, scratch):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("source", "sink", "checkpoint"))
+
+    def late(cid, published, received, op="added", value=STMT):
+        return (cid, 1, cid, op, value, None if published is None else T0 + timedelta(minutes=published), T0 + timedelta(minutes=received))
+
+    rows = [
+        late(1, 0, 0), late(1, 0, 0), late(2, 5, 6, " Removed"), late(3, 10, 10, value=STMT.replace("/A>", "/B>")), late(4, 20, 20, value="no statement"),
+        late(5, None, 30), late(6, 40, 40, "moved"), late(7, 70, 71), late(8, 30, 419), late(1, 0, 0), late(9, 50, 420), late(10, 71, 421),
+    ]
+    for at in range(0, len(rows), 4):
+        append(spark, rows[at:at + 4], CHANGESET_DDL, source)
+        sc.changeset_window_counts(spark, source, sink, ckpt)
+    append(spark, [late(99, 9000, 9000)], CHANGESET_DDL, source)  # closes the windows before its own
+    for _ in range(2):
+        sc.changeset_window_counts(spark, source, sink, ckpt)
+    got = sorted((r.window_start, r.op, r.changes, r.entities) for r in spark.read.parquet(sink).collect())
+    assert got == [(T0, "added", 4, 2), (T0, "removed", 1, 1), (T0 + timedelta(hours=1), "added", 2, 1)]
+
+
+def test_the_last_document_of_a_bucket_can_go(spark, scratch):
+    ddl, table = "uri STRING, label STRING", os.path.join(scratch, "documents")
+    rows = [(f"u{i}", str(i)) for i in range(40)]
+    write_documents(spark.createDataFrame(rows, ddl), table)
+    setting = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    for gone in rows[:3]:
+        upsert_documents(spark, table, spark.createDataFrame([gone], ddl), spark.createDataFrame([], ddl), ddl)
+    upsert_documents(spark, table, spark.createDataFrame([rows[3]], ddl), spark.createDataFrame([("u3", "new")], ddl), ddl)
+    assert sorted(map(tuple, read_documents(spark, table, ddl).collect())) == sorted([("u3", "new"), *rows[4:]])
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == setting
