@@ -20,8 +20,8 @@ SIMILARITY = 0.8
 MOST_BITS = 10
 BLOCK_BITS = 21
 
-# Three counters of 21 bits share a number, so a hash has 63 bits.  The counters
-# hold two million words; a longer line is sure to be matched only by equal ones.
+# Three counters of 21 bits share a number, so a hash has 63 bits.  They count to a
+# million; a line of more words counts as one word, which only equal lines share.
 _COUNTER_BITS = 21
 _ONES = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
 
@@ -46,18 +46,23 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     """
     lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
     lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
-    split = lines.select("doc_id", "at", F.xxhash64("text").alias("line"), F.split("text", " ").alias("words"))
-    each = split.select("doc_id", "at", "line", F.size("words").alias("n"), F.explode(F.array_distinct("words")).alias("word"))
+    words = F.split("text", " ")
+    split = lines.select("doc_id", "at", F.xxhash64("text").alias("line"), "text", words.alias("words"))
+    few = F.size("words") < 1 << _COUNTER_BITS - 1
+    split = split.select("doc_id", "at", "line", "words", F.when(few, F.array_distinct("words")).otherwise(F.array("text")).alias("different"))
+    each = split.select("doc_id", "at", "line", F.size("words").alias("n"), F.explode("different").alias("word"))
     hashed = each.select("doc_id", "at", "line", "n", F.xxhash64("word").alias("h"))
     counted = hashed.groupBy("doc_id", "at", "line", "n").agg(
         F.count("*").alias("different"),
         *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_COUNTER_BITS)],
     )
+    # Added to a counter, ``short`` carries into its top bit if the count is over half; one sum does so for three counters.
+    top = _COUNTER_BITS - 1
+    counted = with_once(counted, "short", F.lit(_ONES) * (F.lit((1 << top) - 1) - F.floor(F.col("different") / 2)))
     bits = F.lit(0).cast("bigint")
     for k in range(_COUNTER_BITS):
-        for field in range(3):
-            ones = F.shiftrightunsigned(f"c{k}", field * _COUNTER_BITS).bitwiseAND(F.lit((1 << _COUNTER_BITS) - 1))
-            bits = bits.bitwiseOR(F.when(2 * ones > F.col("different"), F.lit(1 << (k + field * _COUNTER_BITS))).otherwise(F.lit(0)))
+        over = F.shiftrightunsigned(F.col(f"c{k}") + F.col("short"), top).bitwiseAND(F.lit(_ONES))
+        bits = bits.bitwiseOR(F.shiftleft(over, k))
     return counted.select("doc_id", "at", "line", "n", bits.alias("bits"))
 
 
