@@ -136,7 +136,7 @@ def links(members: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     def found(rows: pd.DataFrame) -> pd.DataFrame:
         key = rows[keys].to_numpy()
         starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1))[: len(key)])
-        ends = np.append(starts[1:], len(key))
+        ends = np.append(starts[1:], len(key))[: len(starts)]
         nodes, bits = rows["node"].to_numpy(), rows["bits"].to_numpy().view(np.uint64)
         pairs = starts[ends - starts == 2]
         pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= most_bits] if len(pairs) else pairs

@@ -69,5 +69,10 @@ def test_close_fingerprints_are_linked(spark, monkeypatch, block):
     assert {r.node: r.component for r in found.collect()} == {i: g for i, g in groups.items() if list(groups.values()).count(g) > 1}
 
 
+def test_a_single_group(spark):
+    frame = spark.createDataFrame([(i, 7 ^ i, 3, 0, 0) for i in range(4)], "node BIGINT, bits BIGINT, anchor BIGINT, one BIGINT, two BIGINT")
+    assert simhash.links(frame).count() == 3
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
