@@ -1,20 +1,20 @@
 """Learned jobs over the documents: class prediction, near-duplicate descriptions, lookup re-ranking.
 
-All run on Spark: features are native array expressions and ``HashingTF``;
-models are Spark ML estimators fitted by distributed aggregation (naive
-Bayes, logistic regression); near duplicates are found by MinHash banding,
-an equi-join on band keys that never compares all pairs.
+Features are native expressions.  The type model is a table of telling words,
+the ranker a logistic regression fitted by distributed aggregation.  Near
+duplicates are found by MinHash banding, an equi-join on band keys.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.functions.grammar import UNICODE_SPACE
+from graphdocs.plans.tables import stored
 from graphdocs.vocabulary import OWL_THING
 
 HOLD_OUT = 5  # one fifth of the rows, by hash, is held out
@@ -33,29 +33,50 @@ def _tokens(documents: DataFrame) -> F.Column:
     return F.concat(marked(keywords, "k"), marked(F.col("category"), "c"), marked(F.col("template"), "t"), marked(description, "d"))
 
 
-def type_prediction(documents: DataFrame, features: int = 1 << 18) -> DataFrame:
+def type_prediction(documents: DataFrame, deviations: float = 3.0, caution: float = 20.0) -> DataFrame:
     """``uri, predicted_type, confidence`` for untyped documents and the held-out fifth.
 
     The label is the smallest type other than owl:Thing; documents whose uri
-    hashes to one fifth are held out of training.  A multinomial naive Bayes
-    over hashed tokens of keywords, categories, templates and description
-    words; confidence is the posterior of the predicted class.
+    hashes to one fifth are held out of training.  Each class starts from its
+    share of the labels, and words that training documents of a class hold
+    more often than chance explains, by ``deviations`` standard deviations, raise it.  ``caution``
+    is how many documents a word has to outweigh.  The model is a table of
+    such words, joined to the documents' own; confidence is the share of the
+    winning class among all.
     """
     label = F.array_min(F.filter("type", lambda t: t != OWL_THING))
     held = F.pmod(F.xxhash64("uri"), F.lit(HOLD_OUT)) == 0
-    rows = documents.select("uri", label.alias("label_type"), held.alias("held"), F.size("type").alias("ntypes"), _tokens(documents).alias("tokens"))
-    rows = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(rows).checkpoint()
-    train = rows.where(F.col("label_type").isNotNull() & ~F.col("held"))
-    indexer = StringIndexer(inputCol="label_type", outputCol="label").fit(train)
-    model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(indexer.transform(train))
-    wanted = rows.where((F.col("ntypes") == 0) | F.col("held"))
-    scored = model.transform(wanted)
-    names = F.array(*[F.lit(x) for x in indexer.labels])
-    return scored.select(
-        "uri",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    rows = stored(
+        documents.select("uri", label.alias("label"), held.alias("held"), F.size("type").alias("n_types"), F.array_distinct(_tokens(documents)).alias("tokens")),
+        "type-tokens",
     )
+    train = rows.where("label IS NOT NULL AND NOT held")
+    counts = train.groupBy("label").agg(F.count("*").alias("n"))
+    most = counts.orderBy(F.desc("n"), F.desc("label")).first()
+    if most is None:
+        return rows.limit(0).select("uri", F.col("label").alias("predicted_type"), F.lit(0.0).alias("confidence"))
+    total = train.count()
+    shares = counts.select("label", (F.col("n") / total).alias("share"))
+    pairs = train.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").agg(F.count("*").alias("n"))
+    everywhere = pairs.groupBy("token").agg(F.sum("n").alias("all"))
+    expected = F.col("all") * F.col("share")
+    known = stored(pairs.join(shares, "label").join(everywhere, "token"), "type-words")
+    telling = known.where(F.col("n") - expected >= deviations * F.sqrt(expected + 1)).select("token").distinct()
+    raised = known.join(telling, "token", "left_semi").select(
+        "token", "label", "share", F.log1p(F.col("n") / (caution * F.col("share"))).alias("raise")
+    )
+    wanted = rows.where("n_types = 0 OR held")
+    votes = wanted.select("uri", F.explode("tokens").alias("token")).join(raised, "token").groupBy("uri", "label", "share").agg(F.sum("raise").alias("raise"))
+    weight = F.col("share") * F.exp(F.least("raise", F.lit(600.0)))
+    best = votes.groupBy("uri").agg(
+        F.max(F.struct(weight.alias("weight"), "label")).alias("best"),
+        (1 - F.sum("share") + F.sum(weight)).alias("sum"),
+        F.bool_or(F.col("label") == most.label).alias("has_most"),
+    )
+    usual = F.struct(F.lit(most.n / total).alias("weight"), F.lit(most.label).alias("label"))
+    winner = F.when(F.col("best").isNull() | (~F.col("has_most") & (F.col("best.weight") < usual.weight)), usual).otherwise(F.col("best"))
+    judged = wanted.select("uri").join(best, "uri", "left").select("uri", winner.alias("winner"), F.coalesce("sum", F.lit(1.0)).alias("sum"))
+    return judged.select("uri", F.col("winner.label").alias("predicted_type"), F.least(F.col("winner.weight") / F.col("sum"), F.lit(1.0)).alias("confidence"))
 
 
 def shingle_sets(documents: DataFrame, width: int = 5) -> DataFrame:
@@ -142,9 +163,8 @@ def rerank_lookups(candidates: DataFrame, lookups: DataFrame) -> DataFrame:
     baseline ``rank``.  Features: edit distance, log popularity, the uri's
     clicks among training lookups (leaving the row's own lookup out) and the
     baseline rank.  Lookups whose id is a multiple of five are held out.  A
-    logistic regression scores candidates; if it ranks the clicked uri first
-    less often than the baseline order on the training lookups, the baseline
-    order is kept.  Ties fall back to the baseline order, so ranks are unique.
+    logistic regression scores candidates.  Ties keep the baseline order, so
+    ranks are unique.
     """
     held = F.pmod(F.col("lookup_id"), F.lit(HOLD_OUT)) == 0
     labelled = candidates.join(lookups.select("lookup_id", "clicked_uri"), "lookup_id").withColumn("held", held)
@@ -168,14 +188,4 @@ def rerank_lookups(candidates: DataFrame, lookups: DataFrame) -> DataFrame:
     scored = model.transform(assembled).withColumn("score", vector_to_array("probability")[1])
     w = Window.partitionBy("lookup_id").orderBy(F.col("score").desc(), F.col("rank").asc())
     learned = scored.withColumn("new_rank", F.row_number().over(w))
-
-    def top1(df: DataFrame, col: str) -> float:
-        r = df.where(~F.col("held") & F.col("clicked_uri").isNotNull()).agg(
-            F.count(F.when((F.col(col) == 1) & (F.col("label") == 1.0), 1)).alias("hit")
-        ).first()
-        return float(r["hit"] or 0)
-
-    learned = learned.checkpoint()
-    if top1(learned, "new_rank") < top1(learned, "rank"):
-        return learned.select("lookup_id", "uri", F.col("rank").cast("int").alias("rank"), (-F.col("rank").cast("double")).alias("score"))
     return learned.select("lookup_id", "uri", F.col("new_rank").cast("int").alias("rank"), "score")
