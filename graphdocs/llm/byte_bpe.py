@@ -33,14 +33,14 @@ SPLIT_PATTERN = (
 )
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 PORTION = 5_000_000
 
 _LEFT = 1 << 32
 
 
 class Merges:
-    """The ranks of a vocabulary, the pairs that merge, and the words encoded so far."""
+    """The ranks of a vocabulary, the pairs that merge, and words encoded so far."""
 
     def __init__(self, vocabulary: bytes):
         lines = (line.split() for line in vocabulary.splitlines() if line.strip())
@@ -58,8 +58,8 @@ class Merges:
         self.turns_back = set(left[pairs[:, 1] < left].tolist()) | set(right[pairs[:, 1] < right].tolist())
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.pieces: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes | None] = {}
+        self.pieces: dict[str, bytes] = {}  # of the texts at hand
+        self.spaced: dict[str, bytes | None] = {}  # words after a space, kept for later texts
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of the texts.
@@ -68,8 +68,8 @@ class Merges:
         texts are the sum of their words, each with the space before it.
         Texts with longer runs of white space are split as a whole.
         """
+        self.pieces.clear()
         if len(self.spaced) > REMEMBERED_WORDS:
-            self.pieces.clear()
             self.spaced.clear()
         self.learn_words(texts)
         out: list[bytes] = []
@@ -120,8 +120,11 @@ class Merges:
     def learn_pieces(self, pieces: set[str]) -> None:
         rest = []
         for piece in pieces - self.pieces.keys():
-            whole = self.ids.get(piece.encode())
-            if whole is None:
+            known = self.spaced.get(piece[1:]) if piece[0] == " " else None
+            whole = None if known else self.ids.get(piece.encode())
+            if known:
+                self.pieces[piece] = known
+            elif whole is None:
                 rest.append(piece)
             else:
                 self.pieces[piece] = whole.to_bytes(4, "little")
