@@ -69,6 +69,13 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Words carry an end mark on both sides.  A word too short for any n-gram
     has one bucket for itself.
     """
+    parts = [subwords_of_few(words[at:at + 50_000]) for at in range(0, len(words), 50_000)]
+    sizes = np.cumsum([0, *(len(buckets) for buckets, _ in parts)])
+    starts = [begins + size for (_, begins), size in zip(parts, sizes[:-1], strict=True)]
+    return np.concatenate([buckets for buckets, _ in parts]), np.concatenate(starts)
+
+
+def subwords_of_few(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     marked = [f"<{word}>" for word in words]
     sizes = np.array([len(word) for word in marked])
     letters = np.frombuffer("".join(marked).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
@@ -82,7 +89,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             inside = left[at] > k
             code = code * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, letters[np.minimum(at + k, len(letters) - 1)], 0)
             code ^= code >> np.uint64(29)
-        found.append((code % np.uint64(BUCKETS)).astype(np.int64))
+        found.append((code % np.uint64(BUCKETS)).astype(np.int32))
         owners.append(owner[at])
     owned = np.concatenate(owners)
     order = np.argsort(owned, kind="stable")
@@ -101,7 +108,7 @@ def train(texts: list[list[str]], toxic: np.ndarray, share: float, how: Training
     row, column, amount = np.concatenate(rows), np.concatenate(columns), np.concatenate(amounts)
     buckets, starts = subwords(list(ids))
     sizes = np.diff(np.append(starts, len(buckets)))
-    word_of = np.repeat(np.arange(len(ids)), sizes)
+    word_of = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
 
     # Vectors go to the n-grams that are clearly more common under one label; chance would tilt the rest.
     drawn = toxic.mean()
