@@ -46,8 +46,7 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     """
     lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
     lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
-    words = F.split("text", " ")
-    split = lines.select("doc_id", "at", F.xxhash64("text").alias("line"), "text", words.alias("words"))
+    split = with_once(lines.select("doc_id", "at", F.xxhash64("text").alias("line"), "text"), "words", F.split("text", " "))
     few = F.size("words") < 1 << _COUNTER_BITS - 1
     split = split.select("doc_id", "at", "line", "words", F.when(few, F.array_distinct("words")).otherwise(F.array("text")).alias("different"))
     each = split.select("doc_id", "at", "line", F.size("words").alias("n"), F.explode("different").alias("word"))
