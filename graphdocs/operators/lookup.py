@@ -1,4 +1,4 @@
-"""Batch entity lookup over the built documents: exact, one-typo and type-ahead answers, and reports.
+"""Batch entity lookup over the keyword index: exact, one-typo and type-ahead answers, and reports.
 
 Lookups are answered once per distinct normalised query and the answers
 joined back to the log, so a popular query is ranked once however often it
@@ -21,26 +21,17 @@ PREFIX_HITS = 10
 FUZZY_MIN_LENGTH = 4
 
 
-def _norm_rows(documents: DataFrame) -> DataFrame:
-    """``(uri, norm, popularity)`` per non-empty keyword norm, repeats kept.
+def keyword_index(documents: DataFrame) -> DataFrame:
+    """``keyword, uri, popularity``: each entity under each distinct norm of its keywords, empty norms left out.
 
-    Popularity is read from the same document row, so lookups that rank by it
-    need no join back to the document table.
+    All lookups read this table.  Popularity comes from the same document row,
+    so ranking needs no join back to the documents.
     """
     exploded = documents.select(
         "uri", popularity(F.col("ref_count")).alias("popularity"), F.explode("surface_form_keyword").alias("kw")
     )
-    return exploded.select("uri", lookup_norm(F.col("kw")).alias("norm"), "popularity").where(F.col("norm") != "")
-
-
-def keyword_norms(documents: DataFrame) -> DataFrame:
-    """Distinct non-empty ``(uri, norm)`` of every document keyword."""
-    return _norm_rows(documents).select("uri", "norm").distinct()
-
-
-def scored_keyword_norms(documents: DataFrame) -> DataFrame:
-    """Distinct non-empty ``(uri, norm, popularity)`` of every document keyword."""
-    return _norm_rows(documents).distinct()
+    normed = exploded.select(lookup_norm(F.col("kw")).alias("keyword"), "uri", "popularity").where(F.col("keyword") != "")
+    return normed.groupBy("keyword", "uri").agg(F.max("popularity").alias("popularity"))
 
 
 def normalised_lookups(lookups: DataFrame) -> DataFrame:
@@ -71,13 +62,12 @@ def _answer(queries: DataFrame, ranked: DataFrame, extra: list[str]) -> DataFram
     return joined.select("lookup_id", F.col("rank").cast("int").alias("rank"), "uri", *extra)
 
 
-def mention_lookup(lookups: DataFrame, documents: DataFrame) -> DataFrame:
+def mention_lookup(lookups: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per lookup, documents with a keyword whose norm equals the query's, most popular first."""
     queries = normalised_lookups(lookups).checkpoint()
     cut = _largest_cut(queries)
     distinct_q = queries.select("qnorm").distinct()
-    norms = scored_keyword_norms(documents).withColumnRenamed("norm", "qnorm")
-    candidates = distinct_q.join(norms, "qnorm").select("qnorm", "uri", "popularity")
+    candidates = distinct_q.join(keywords.withColumnRenamed("keyword", "qnorm"), "qnorm").select("qnorm", "uri", "popularity")
     ranked = _top_per_query(candidates, [F.col("popularity").desc(), F.col("uri").asc()], cut)
     return _answer(queries, ranked, [])
 
@@ -122,15 +112,14 @@ def fuzzy_candidates(queries: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_mention_lookup(lookups: DataFrame, documents: DataFrame, cut_hits: bool = True) -> DataFrame:
+def fuzzy_mention_lookup(lookups: DataFrame, keywords: DataFrame, cut_hits: bool = True) -> DataFrame:
     """Per lookup, documents within one typing error, by distance, popularity, then uri.
 
     With ``cut_hits=False`` every candidate is returned (ranked), not only the
     first ``max_hits``.
     """
     queries = normalised_lookups(lookups).checkpoint()
-    norms = scored_keyword_norms(documents).checkpoint()
-    candidates = fuzzy_candidates(queries, norms)
+    candidates = fuzzy_candidates(queries, keywords.withColumnRenamed("keyword", "norm"))
     order = [F.col("distance").asc(), F.col("popularity").desc(), F.col("uri").asc()]
     if cut_hits:
         ranked = _top_per_query(candidates, order, _largest_cut(queries))
@@ -140,18 +129,16 @@ def fuzzy_mention_lookup(lookups: DataFrame, documents: DataFrame, cut_hits: boo
     return joined.select("lookup_id", F.col("rank").cast("int").alias("rank"), "uri", "distance", "popularity")
 
 
-def autocomplete_prefixes(documents: DataFrame) -> DataFrame:
-    """``prefix, rank, uri``: for each keyword prefix of 1 to 20 code points, the ten most popular entities."""
-    prefixes = _norm_rows(documents).select(
-        "uri",
-        "popularity",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.least(F.length("norm"), F.lit(PREFIX_LENGTH))),
-                lambda i: F.substring(F.col("norm"), F.lit(1), i),
-            )
-        ).alias("prefix"),
-    ).distinct()
+def autocomplete_prefixes(keywords: DataFrame) -> DataFrame:
+    """``prefix, rank, uri``: for each keyword prefix of 1 to 20 code points, the ten most popular entities.
+
+    Prefixes that several keywords of an entity share are merged within its
+    row, so the ranking cuts each task's prefixes to ten before they move.
+    """
+    by_uri = keywords.groupBy("uri").agg(F.max("popularity").alias("popularity"), F.collect_list("keyword").alias("keywords"))
+    longest = lambda k: F.sequence(F.lit(1), F.least(F.length(k), F.lit(PREFIX_LENGTH)))
+    own = F.flatten(F.transform("keywords", lambda k: F.transform(longest(k), lambda i: F.substring(k, F.lit(1), i))))
+    prefixes = by_uri.select("uri", "popularity", F.explode(F.array_distinct(own)).alias("prefix"))
     w = Window.partitionBy("prefix").orderBy(F.col("popularity").desc(), F.col("uri").asc())
     return (
         prefixes.withColumn("rank", F.row_number().over(w))
@@ -167,12 +154,12 @@ def prefix_lookup(lookups: DataFrame, prefix_table: DataFrame) -> DataFrame:
     return joined.select("lookup_id", "rank", "uri")
 
 
-def zero_hit_queries(lookups: DataFrame, documents: DataFrame) -> DataFrame:
+def zero_hit_queries(lookups: DataFrame, keywords: DataFrame) -> DataFrame:
     """Normalised queries no keyword matches exactly, with lookups, sessions and first/last time asked."""
     asked = lookups.select("session_key", "asked_at", lookup_norm(F.col("query_text")).alias("query_norm")).where(
         F.col("query_norm").isNotNull() & (F.col("query_norm") != "")
     )
-    known = keyword_norms(documents).select(F.col("norm").alias("query_norm")).distinct()
+    known = keywords.select(F.col("keyword").alias("query_norm")).distinct()
     missed = asked.join(known, "query_norm", "left_anti")
     return missed.groupBy("query_norm").agg(
         F.count(F.lit(1)).alias("lookups"),
@@ -208,9 +195,9 @@ def lookup_hit_rate(lookups: DataFrame, answers: DataFrame) -> DataFrame:
     return daily.withColumn("hit_rate", F.col("with_hit") / F.col("lookups"))
 
 
-def ambiguous_surface_forms(documents: DataFrame) -> DataFrame:
+def ambiguous_surface_forms(keywords: DataFrame) -> DataFrame:
     """Normalised keywords held by two or more documents, with the complete sorted uri list."""
-    grouped = keyword_norms(documents).groupBy(F.col("norm").alias("form")).agg(
+    grouped = keywords.groupBy(F.col("keyword").alias("form")).agg(
         F.array_sort(F.collect_set("uri")).alias("uris")
     )
     return grouped.select("form", F.size("uris").cast("bigint").alias("entities"), "uris").where(F.col("entities") >= 2)

@@ -51,19 +51,20 @@ def description_length_quantiles(documents: DataFrame, accuracy: int = 10_000) -
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """``uri, bytes, shard``: documents split into ``shards`` shards of about equal JSON size.
 
-    Documents are laid out in a fixed hashed order and cut where the running
-    byte total crosses each shard's share.  A document larger than one share
-    (the hub) gets a shard of its own, numbered after the regular ones, so it
-    never shares a shard, or a task, with others.  The running total is built
+    A document larger than an equal share (the hub) gets a shard of its own,
+    the last ones.  The others are laid out in a fixed hashed order and cut
+    where their running byte total crosses an equal part for each shard left.  The running total is built
     from per-partition sums, one number per partition, never in one task.
     """
     sized = documents.select(
         "uri", F.length(F.encode(F.to_json(F.struct(*documents.columns)), "UTF-8")).cast("bigint").alias("bytes")
     ).checkpoint()
     total = sized.agg(F.sum("bytes")).first()[0] or 0
-    share = max(total / max(shards, 1), 1.0)
-    big = sized.where(F.col("bytes") > share)
-    small = sized.where(F.col("bytes") <= share)
+    large = max(total / max(shards, 1), 1.0)  # fewer documents than shards can be larger
+    big, small = sized.where(F.col("bytes") > large), sized.where(F.col("bytes") <= large)
+    alone, rest = big.count(), small.agg(F.sum("bytes")).first()[0] or 0
+    shards = max(shards - alone, 1)
+    share = max(rest / shards, 1.0)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         small.withColumn("_h", F.xxhash64("uri"))

@@ -371,10 +371,13 @@ def decode_literals(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lookups
 
 
+def document_keyword_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword table that all lookups share, written and read back."""
+    return stored(lookup.keyword_index(entity_documents(spark, folder)), "keywords")
+
+
 def _lookup_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, folder)
-    documents = build_documents(t.dump(), t.feed()).checkpoint()
-    return t.lookups(), documents
+    return Tables(spark, folder).lookups(), document_keyword_index(spark, folder)
 
 
 def mention_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,8 +392,7 @@ def fuzzy_mention_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def autocomplete_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The type-ahead prefix table, written for the search service and read back."""
-    t = Tables(spark, folder)
-    table = lookup.autocomplete_prefixes(build_documents(t.dump(), t.feed()))
+    table = lookup.autocomplete_prefixes(document_keyword_index(spark, folder))
     target = fresh_folder(spark, "prefixes")
     table.write.mode("overwrite").parquet(target)
     return spark.read.schema("prefix STRING, rank INT, uri STRING").parquet(target)
@@ -398,8 +400,8 @@ def autocomplete_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def prefix_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged lookup answered from the prefix table."""
-    lookups, documents = _lookup_inputs(spark, folder)
-    return lookup.prefix_lookup(lookups, lookup.autocomplete_prefixes(documents))
+    lookups, keywords = _lookup_inputs(spark, folder)
+    return lookup.prefix_lookup(lookups, lookup.autocomplete_prefixes(keywords))
 
 
 def zero_hit_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,13 +411,13 @@ def zero_hit_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Daily share of lookups with an exact hit and clicks among the answers."""
-    lookups, documents = _lookup_inputs(spark, folder)
-    return lookup.lookup_hit_rate(lookups, lookup.mention_lookup(lookups, documents))
+    lookups, keywords = _lookup_inputs(spark, folder)
+    return lookup.lookup_hit_rate(lookups, lookup.mention_lookup(lookups, keywords))
 
 
 def ambiguous_surface_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised keywords shared by several entities."""
-    return lookup.ambiguous_surface_forms(entity_documents(spark, folder))
+    return lookup.ambiguous_surface_forms(document_keyword_index(spark, folder))
 
 
 # ---------------------------------------------------------------- change feed
@@ -512,6 +514,6 @@ def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_ranker(spark: SparkSession, folder: str) -> DataFrame:
     """Every fuzzy candidate of every lookup, re-ranked by a model learned from clicks."""
-    lookups, documents = _lookup_inputs(spark, folder)
-    candidates = lookup.fuzzy_mention_lookup(lookups, documents, cut_hits=False)
+    lookups, keywords = _lookup_inputs(spark, folder)
+    candidates = lookup.fuzzy_mention_lookup(lookups, keywords, cut_hits=False)
     return learning.rerank_lookups(candidates, lookups)

@@ -74,16 +74,14 @@ def test_assign_shards_balances_and_isolates_large_documents(spark):
     got = sketches.assign_shards(df, shards).collect()
     assert sorted(r.uri for r in got) == sorted(u for u, _ in rows)
     sizes = {r.uri: r.bytes for r in got}
-    share = sum(sizes.values()) / shards
     per = {}
     for r in got:
         per.setdefault(r.shard, []).append(r)
-    hub = [r for r in got if r.uri == "u:hub"][0]
-    assert hub.shard >= shards and len(per[hub.shard]) == 1
-    biggest_small = max(b for u, b in sizes.items() if b <= share)
-    for s, members in per.items():
-        if s < shards:
-            assert sum(m.bytes for m in members) <= share + biggest_small
+    assert sorted(per) == list(range(shards))
+    assert [r.uri for r in per[shards - 1]] == ["u:hub"]
+    share = (sum(sizes.values()) - sizes["u:hub"]) / (shards - 1)
+    biggest = max(b for u, b in sizes.items() if u != "u:hub")
+    assert all(abs(sum(m.bytes for m in per[s]) - share) <= 2 * biggest for s in range(shards - 1))
 
 
 def test_top_queries_exact_counts(spark):
@@ -112,7 +110,7 @@ def test_lookup_hit_rate_by_utc_day(spark):
     docs = spark.createDataFrame(
         [("u:paris", ["Paris"], ["5"])], "uri STRING, surface_form_keyword ARRAY<STRING>, ref_count ARRAY<STRING>"
     )
-    answers = lookup.mention_lookup(lookups, docs)
+    answers = lookup.mention_lookup(lookups, lookup.keyword_index(docs))
     got = {str(r.day): (r.lookups, r.with_hit, r.clicked, r.clicked_in_answer, r.hit_rate)
            for r in lookup.lookup_hit_rate(lookups, answers).collect()}
     assert got == {"2024-03-01": (2, 2, 1, 1, 1.0), "2024-03-02": (2, 1, 1, 0, 0.5)}

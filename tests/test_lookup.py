@@ -82,7 +82,7 @@ def brute(distance_ok):
 
 
 def test_mention_lookup_matches_brute_force(spark):
-    got = {(r.lookup_id, r.rank, r.uri, 0) for r in lookup.mention_lookup(lookups_df(spark), docs_df(spark)).collect()}
+    got = {(r.lookup_id, r.rank, r.uri, 0) for r in lookup.mention_lookup(lookups_df(spark), lookup.keyword_index(docs_df(spark))).collect()}
     assert got == brute(lambda q, k: 0 if q == k else None)
     assert (2, 1, "u:paris", 0) in got and not any(r[0] == 2 and r[1] > 1 for r in got)
 
@@ -97,14 +97,14 @@ def test_fuzzy_lookup_matches_brute_force(spark):
 
     got = {
         (r.lookup_id, r.rank, r.uri, r.distance)
-        for r in lookup.fuzzy_mention_lookup(lookups_df(spark), docs_df(spark)).collect()
+        for r in lookup.fuzzy_mention_lookup(lookups_df(spark), lookup.keyword_index(docs_df(spark))).collect()
     }
     assert got == brute(within_one)
     assert {u for lid, _, u, _ in got if lid == 5} == {"u:par"}
 
 
 def test_autocomplete_prefixes_match_brute_force(spark):
-    got = {(r.prefix, r.rank, r.uri) for r in lookup.autocomplete_prefixes(docs_df(spark)).collect()}
+    got = {(r.prefix, r.rank, r.uri) for r in lookup.autocomplete_prefixes(lookup.keyword_index(docs_df(spark))).collect()}
     pop = {u: popularity(c) for u, _, c in DOCS}
     holders = {}
     for uri, kws, _ in DOCS:
@@ -120,5 +120,5 @@ def test_autocomplete_prefixes_match_brute_force(spark):
 
 
 def test_ambiguous_surface_forms_lists_every_holder(spark):
-    got = {r.form: (r.entities, list(r.uris)) for r in lookup.ambiguous_surface_forms(docs_df(spark)).collect()}
+    got = {r.form: (r.entities, list(r.uris)) for r in lookup.ambiguous_surface_forms(lookup.keyword_index(docs_df(spark))).collect()}
     assert got == {"paris": (2, ["u:paris", "u:paris2"])}
