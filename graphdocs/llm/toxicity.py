@@ -26,6 +26,7 @@ WORD = re.compile(r"\w+")
 NGRAM_LENGTHS = (4, 5)
 BUCKETS = 1 << 18
 REMEMBERED_WORDS = 1_000_000
+ROWS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -189,7 +190,7 @@ def scored(documents: DataFrame, classifier: Classifier) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
         known: dict[str, float] = {}
-        for batch in batches:
+        for batch in (rows[at:at + ROWS_AT_ONCE] for rows in batches for at in range(0, len(rows), ROWS_AT_ONCE)):
             texts = [words_of(text) for text in batch["text"]]
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
