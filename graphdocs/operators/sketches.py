@@ -9,6 +9,9 @@ from graphdocs.functions.text import lookup_norm
 from graphdocs.operators.statements import with_strict_parse
 
 
+TRACKED_QUERIES = 100_000
+
+
 def approx_distinct_subjects(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per source file: a HyperLogLog++ estimate of distinct subjects and the exact parsed-row count."""
     parsed = with_strict_parse(lines.select("file_name", "value")).where("parsed")
@@ -19,19 +22,19 @@ def approx_distinct_subjects(lines: DataFrame, relative_error: float = 0.01) ->
 
 
 def top_queries(lookups: DataFrame, share: float = 0.00075) -> DataFrame:
-    """Normalised queries asked by at least ``share`` of all lookups with a non-empty norm, with their count.
+    """Normalised queries asked by at least ``share`` of all lookups with a non-empty norm, with their estimated count.
 
-    Counting is one partially aggregated grouping (each task keeps one counter
-    per distinct query it sees and spills beyond memory); the total is a
-    separate one-number job.  With exact counts the default share, halfway
-    between 0.05% and 0.1%, returns every query above 0.1% and none below 0.05%.
+    One pass keeps a mergeable summary of the most frequent queries in each
+    task.  It tracks enough of them to be off by less than 0.01% of all
+    lookups, so the default share, halfway between 0.05% and 0.1%, returns
+    every query above 0.1% and none below 0.05%.
     """
-    norms = lookups.select(lookup_norm(F.col("query_text")).alias("query_norm")).where(
-        F.col("query_norm").isNotNull() & (F.col("query_norm") != "")
+    norms = lookups.select(lookup_norm(F.col("query_text")).alias("query_norm")).where("query_norm <> ''")
+    summary = norms.agg(F.expr(f"approx_top_k(query_norm, {int(1 / share) + 1}, {TRACKED_QUERIES})").alias("top"), F.count("*").alias("total"))
+    found = summary.select("total", F.explode("top").alias("query"))
+    return found.where(F.col("query.count") >= share * F.col("total")).select(
+        F.col("query.item").alias("query_norm"), F.col("query.count").alias("lookups_estimate")
     )
-    counts = norms.groupBy("query_norm").agg(F.count(F.lit(1)).alias("lookups_estimate")).checkpoint()
-    total = counts.agg(F.sum("lookups_estimate")).first()[0] or 0
-    return counts.where(F.col("lookups_estimate") >= F.lit(share * total))
 
 
 def description_length_quantiles(documents: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -84,7 +84,7 @@ def test_assign_shards_balances_and_isolates_large_documents(spark):
     assert all(abs(sum(m.bytes for m in per[s]) - share) <= 2 * biggest for s in range(shards - 1))
 
 
-def test_top_queries_exact_counts(spark):
+def test_top_queries(spark):
     # 10 000 made-up lookups: three frequent queries, a long tail asked once each
     texts = ["Paris"] * 40 + ["  paris "] * 10 + ["Berlin"] * 20 + ["Rome_City"] * 8 + ["rare"] * 5
     texts += [f"tail{i}" for i in range(10_000 - len(texts) - 3)] + [None, "", "   "]
@@ -93,6 +93,13 @@ def test_top_queries_exact_counts(spark):
     total = sum(1 for t in texts if t and t.strip())
     assert total == 9997
     assert got == {"paris": 50, "berlin": 20, "rome city": 8}
+    assert sketches.top_queries(df.limit(0)).count() == 0
+
+
+def test_top_queries_of_a_log_larger_than_the_summary(spark):
+    rows = spark.range(400_000).selectExpr("id AS lookup_id", "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 2500 = 1 THEN 'seldom' ELSE concat('q', id) END AS query_text")
+    got = {r.query_norm: r.lookups_estimate for r in sketches.top_queries(rows).collect()}
+    assert got.keys() == {"often"} and abs(got["often"] - 800) <= 40
 
 
 def test_lookup_hit_rate_by_utc_day(spark):
