@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
 )
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 600_000
 PORTION = 5_000_000
 
 _LEFT = 1 << 32
@@ -135,18 +135,18 @@ class Merges:
         """Apply all merges to the words, lowest rank first, and yield each word's token ids."""
         sizes = np.array([len(word) + 1 for word in words], dtype=np.int64)
         stops = np.cumsum(sizes)  # where the gap after each word stands; gaps hold -1 and never merge
-        word_of = np.repeat(np.arange(len(words)), sizes)
+        word_of = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         data = np.frombuffer(b"\0".join([*words, b""]), dtype=np.uint8)
-        token = np.append(self.byte_ids[data], -1)
+        token = np.append(self.byte_ids[data], -1).astype(np.int32)
         token[stops - 1] = -1
-        after = np.minimum(np.arange(1, len(token) + 1), len(token) - 1)
-        before = np.arange(-1, len(token) - 1)
-        joined = np.full(len(token), -1, dtype=np.int64)  # at each token, what it gives with the next one
+        after = np.minimum(np.arange(1, len(token) + 1, dtype=np.int32), len(token) - 1)
+        before = np.arange(-1, len(token) - 1, dtype=np.int32)
+        joined = np.full(len(token), -1, dtype=np.int32)  # at each token, what it gives with the next one
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
 
         def place(at: np.ndarray) -> None:
-            keys = token[at] * _LEFT + token[after[at]]
+            keys = token[at].astype(np.int64) * _LEFT + token[after[at]]
             found = np.searchsorted(self.pair_keys, keys)
             ranks = np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
             joined[at] = ranks
@@ -161,7 +161,7 @@ class Merges:
                     index[rank] = [at[a:b]]
                     heapq.heappush(queue, rank)
 
-        place(np.arange(len(token) - 1))
+        place(np.arange(len(token) - 1, dtype=np.int32))
         while queue:
             rank = heapq.heappop(queue)
             at = np.concatenate(index.pop(rank))
