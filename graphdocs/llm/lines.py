@@ -1,12 +1,13 @@
 """Fuzzy line deduplication: lines that are nearly the same across all documents are kept once.
 
-Each line gets a SimHash of its words.  Lines that agree in one of three blocks
-of it are candidates, and word-level edit similarity decides.  Linked lines form groups, and of each group the first line stays.
+Lines that can be similar enough always share a run of words, and of each such
+run they pick the same short part.  Lines with a part in common are candidates, and
+word-level edit similarity decides.  Linked lines form groups, and of each group the first line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.functions.once import with_once
@@ -15,16 +16,6 @@ from graphdocs.plans.tables import broadcast_if_small, stored
 
 SIMILARITY = 0.8
 
-# Lines whose hashes differ in two bits or fewer always share a block.  Those
-# that share one and differ in up to this many are compared too.
-MOST_BITS = 10
-BLOCK_BITS = 21
-
-# Three counters of 21 bits share a number, so a hash has 63 bits.  They count to a
-# million; a line of more words counts as one word, which only equal lines share.
-_COUNTER_BITS = 21
-_ONES = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
-
 BROADCAST_ROWS = 1_000_000
 
 
@@ -37,47 +28,60 @@ def words_of(line: Column) -> Column:
     return F.split(F.lower(F.trim(line)), " ")
 
 
-def hashed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, at, line, n, bits``: each line that is not blank, by document and place, with its hashes.
+def placed_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id, at, line, n``: each line that is not blank, by document and place.
 
-    ``line`` is equal for equal lines, ``n`` counts words, and a bit of
-    ``bits`` is set if most of its different words have it.  A word counts once, or
-    the bars of a table row would outvote what stands between them.
+    ``line`` is equal for equal lines, and ``n`` counts words.
     """
     lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
     lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
-    split = with_once(lines.select("doc_id", "at", F.xxhash64("text").alias("line"), "text"), "words", F.split("text", " "))
-    few = F.size("words") < 1 << _COUNTER_BITS - 1
-    split = split.select("doc_id", "at", "line", "words", F.when(few, F.array_distinct("words")).otherwise(F.array("text")).alias("different"))
-    each = split.select("doc_id", "at", "line", F.size("words").alias("n"), F.explode("different").alias("word"))
-    hashed = each.select("doc_id", "at", "line", "n", F.xxhash64("word").alias("h"))
-    counted = hashed.groupBy("doc_id", "at", "line", "n").agg(
-        F.count("*").alias("different"),
-        *[F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_COUNTER_BITS)],
-    )
-    # Added to a counter, ``short`` carries into its top bit if the count is over half; one sum does so for three counters.
-    top = _COUNTER_BITS - 1
-    counted = with_once(counted, "short", F.lit(_ONES) * (F.lit((1 << top) - 1) - F.floor(F.col("different") / 2)))
-    bits = F.lit(0).cast("bigint")
-    for k in range(_COUNTER_BITS):
-        over = F.shiftrightunsigned(F.col(f"c{k}") + F.col("short"), top).bitwiseAND(F.lit(_ONES))
-        bits = bits.bitwiseOR(F.shiftleft(over, k))
-    return counted.select("doc_id", "at", "line", "n", bits.alias("bits"))
+    return lines.select("doc_id", "at", F.xxhash64("text").alias("line"), F.size(F.split("text", " ")).alias("n"))
+
 
+def words_of_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """``line, words`` of distinct lines, read where each stands first."""
+    wanted = stored(lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "line")).alias("places")), "line-places")
+    found = documents.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id")
+    split = with_once(found, "lines", split_lines(F.col("text"))).select("lines", F.explode("places").alias("place"))
+    return with_once(split.select("place.line", F.col("lines")[F.col("place.at")].alias("text")), "words", words_of(F.col("text"))).select("line", "words")
 
-def in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line three times, under a key made of a block's number and its bits."""
-    keys = [
-        F.shiftrightunsigned("bits", block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) + F.lit(block << BLOCK_BITS)
-        for block in range(3)
-    ]
-    return lines.select("*", F.explode(F.array(*keys)).alias("block"))
 
+def part_at(at: Column) -> Column:
+    """A number for the ``size`` words from ``at`` on, smaller the more letters they have: long words are rare."""
+    words = [F.get("words", at), F.get("words", at + 1), F.when(F.col("size") > 2, F.get("words", at + 2))]
+    letters = F.least(F.octet_length(F.concat_ws("", *words)), F.lit(63)).cast("bigint")
+    return F.shiftleft(F.lit(63) - letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 7))
 
-def alike(a: str, b: str) -> Column:
-    """Whether two lines may be similar, by their hashes and lengths."""
-    few = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= MOST_BITS
-    return few & (F.least(f"{a}.n", f"{b}.n") >= SIMILARITY * F.greatest(f"{a}.n", f"{b}.n"))
+
+def parts_of(lines: DataFrame) -> DataFrame:
+    """``line, n, part``: parts of each line, of which any two lines similar enough share one.
+
+    If the longer of two lines has ``s`` words, at most ``s / 5`` of them are edited, and the rest forms
+    at most one run more than that.  So the longest shared run has four words, or three if ``s`` is
+    below 16, or two if it is 5.  Of neighbouring parts that fit in such a run the smallest is
+    picked, in both lines the same.  Lines of 13 to 15 words can have partners on both sides of 16.
+    """
+    known = lines.select("line", "words", F.size("words").alias("n")).where("n >= 4")
+    sizes = F.when(F.col("n") < 13, F.array(F.lit(2))).when(F.col("n") < 16, F.array(F.lit(2), F.lit(3))).otherwise(F.array(F.lit(3)))
+    sized = known.select("*", F.explode(sizes).alias("size"))
+    last = F.col("n") - F.col("size") - F.when(F.col("n") < 6, 0).otherwise(1)
+    each = sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    at = F.col("at")
+    picked = lambda i: F.least(part_at(i), F.when(F.col("n") >= 6, part_at(i + 1)))
+    new = F.when((at == 0) | (picked(at) != picked(at - 1)), F.array(picked(at)))
+    return each.select("line", "n", F.explode(new).alias("part"))
+
+
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """``part, line, n, lead``: the parts that several lines have, with the smallest of these lines."""
+    lines = Window.partitionBy("part")
+    held = parts.select("*", F.min(F.struct("line", "n")).over(lines).alias("lead"), F.max("line").over(lines).alias("last"))
+    return held.where("lead.line <> last").select("part", "line", "n", "lead").distinct()
+
+
+def alike(n: str, m: str) -> Column:
+    """Whether lines of so many words may be similar."""
+    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
 
 
 def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -87,12 +91,9 @@ def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame) -> DataFr
     """
     pairs = stored(pairs.distinct(), "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines.select("line", "first"), "line")
-    wanted = stored(needed.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "line")).alias("places")), "line-places")
-    found = documents.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id")
-    split = with_once(found, "lines", split_lines(F.col("text"))).select("lines", F.explode("places").alias("place"))
     code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(55_000)) + 256), 4, "0")
-    letters = F.decode(F.unhex(F.array_join(F.transform(words_of(F.col("lines")[F.col("place.at")]), code), "")), "UTF-16BE")
-    texts = stored(split.select("place.line", letters.alias("letters")).dropDuplicates(["line"]), "line-words")
+    letters = F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-16BE")
+    texts = stored(words_of_lines(needed, documents).select("line", letters.alias("letters")), "line-words")
     a, b = (texts.select(F.col("line").alias(side), F.col("letters").alias(f"in_{side}")) for side in "ab")
     most = F.floor((1 - SIMILARITY) * F.greatest(F.length("in_a"), F.length("in_b")) + 1e-9).cast("int")
     edits = F.call_function("levenshtein", F.col("in_a"), F.col("in_b"), most)
@@ -102,21 +103,17 @@ def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame) -> DataFr
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """``node, component``: lines that similarity links, with one line for each group.
 
-    Lines of a block are first compared with its smallest one, which joins
+    Lines that share a part are first compared with the smallest of them, which joins
     most copies of a template.  Only lines still apart are then compared in pairs.
     """
-    blocks = in_blocks(lines.select("line", "n", "bits"))
-    lead = blocks.groupBy("block").agg(F.min(F.struct("line", "bits", "n")).alias("lead"), F.count("*").alias("held"))
-    lead = lead.where("held > 1").select("block", "lead.*")
-    near_lead = blocks.alias("x").join(lead.alias("y"), "block").where((F.col("x.line") != F.col("y.line")) & alike("x", "y"))
-    links = verified(near_lead.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")), lines, documents)
-    links = stored(links, "line-links")
+    shared = stored(shared_parts(parts_of(words_of_lines(lines, documents))), "line-parts")
+    near_lead = shared.where((F.col("line") != F.col("lead.line")) & alike("n", "lead.n"))
+    links = stored(verified(near_lead.select(F.col("lead.line").alias("a"), F.col("line").alias("b")), lines, documents), "line-links")
     joined = stored(connected_components(links, "a", "b"), "line-groups")
-    grouped = lines.join(joined.withColumnRenamed("node", "line"), "line", "left").select("line", "n", "bits", F.coalesce("component", "line").alias("part"))
-    grouped = stored(grouped, "lines")
-    blocks = in_blocks(grouped)
-    apart = blocks.alias("x").join(
-        blocks.alias("y"), (F.col("x.block") == F.col("y.block")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.part") != F.col("y.part")) & alike("x", "y")
+    grouped = shared.join(joined.withColumnRenamed("node", "line"), "line", "left")
+    grouped = stored(grouped.select("part", "line", "n", F.coalesce("component", "line").alias("kin")), "line-parts")
+    apart = grouped.alias("x").join(
+        grouped.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.kin") != F.col("y.kin")) & alike("x.n", "y.n")
     )
     more = verified(apart.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), lines, documents)
     return connected_components(links.unionByName(more), "a", "b")
@@ -124,8 +121,8 @@ def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, dropped``: places of the lines that an earlier document, or the document itself further up, has already."""
-    places = stored(hashed_lines(documents), "line-places")
-    lines = stored(places.groupBy("line").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.min(F.struct("doc_id", "at")).alias("first")), "lines")
+    places = stored(placed_lines(documents), "line-places")
+    lines = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first")), "lines")
     groups = stored(similar_lines(lines, documents), "line-groups")
     kin = places.join(groups.withColumnRenamed("node", "line"), "line", "left").select("doc_id", "at", F.coalesce("component", "line").alias("kin"))
     first = kin.groupBy("kin").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("held")).where("held > 1")

@@ -2,7 +2,7 @@
 
 import random
 
-from graphdocs.llm.lines import hashed_lines, without_repeated_lines
+from graphdocs.llm.lines import parts_of, without_repeated_lines
 
 
 def edits(a, b):
@@ -52,14 +52,43 @@ def test_near_copies_of_lines_are_kept_once(spark):
     assert texts == want
 
 
-def test_bits_are_those_of_most_words(spark):
-    from pyspark.sql import functions as F
+def edited(pick, line, vocabulary, evenly):
+    """The line with a fifth of its words replaced, removed or added to."""
+    line, many = list(line), len(line) // 5
+    places = [(k + 1) * len(line) // (many + 1) for k in range(many)] if evenly else pick.sample(range(len(line)), many)
+    for at in sorted(places, reverse=True):
+        line[at : at + 1] = pick.choice([[pick.choice(vocabulary)]] * 3 + [[], [line[at], pick.choice(vocabulary)]])
+    return line
 
-    words = "to be or not to be that is the question".split()
-    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in sorted(set(words))], "w STRING").select(F.xxhash64("w")).collect()]
-    want = sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-    row = hashed_lines(spark.createDataFrame([(1, " ".join(words))], "doc_id BIGINT, text STRING")).first()
-    assert (row.n, row.bits) == (len(words), want)
+
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    pick = random.Random(5)
+    vocabulary = ["".join(pick.choices("abcdefgh", k=pick.randrange(1, 9))) for _ in range(300)]
+    documents = []
+    for i, n in enumerate([*range(4, 24), *range(24, 61, 3)]):
+        line = pick.choices(vocabulary, k=n)
+        documents += [(3 * i, " ".join(line)), (3 * i + 1, " ".join(edited(pick, line, vocabulary, True))), (3 * i + 2, " ".join(edited(pick, line, vocabulary, False)))]
+    want = expected(documents)
+    assert sum(text == "" for text in want.values()) > len(documents) / 2
+    got = without_repeated_lines(spark.createDataFrame(documents, "doc_id BIGINT, text STRING"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
+def test_similar_lines_share_a_part(spark):
+    pick = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    rows, pairs = [], []
+    for i in range(3000):
+        a = pick.choices(vocabulary, k=pick.randrange(4, 61))
+        b = edited(pick, a, vocabulary, i % 2 == 0)
+        if a != b and edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9:
+            pairs.append(i)
+            rows += [(2 * i, a), (2 * i + 1, b)]
+    parts = {}
+    for r in parts_of(spark.createDataFrame(rows, "line BIGINT, words ARRAY<STRING>")).collect():
+        parts.setdefault(r.line, set()).add(r.part)
+    assert len(pairs) > 2000
+    assert [i for i in pairs if not parts[2 * i] & parts[2 * i + 1]] == []
 
 
 def test_empty_table(spark):
