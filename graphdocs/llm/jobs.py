@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphdocs.llm import byte_bpe, chats, context_trees, decontamination, lines, neighbours, secrets, simhash, toxicity, warc
+from graphdocs.llm import byte_bpe, chats, context_trees, decontamination, lines, neighbours, phrases, secrets, simhash, toxicity, warc, word_bpe
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into web archives, read these back, and return what each record says."""
     records = warc.archived(table(spark, folder, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the lower-case vocabulary, decode it again, and return digests of both."""
+    return word_bpe.token_digests(table(spark, folder, "documents"), word_bpe.read_vocabulary())
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the fixed phrases of each language."""
+    return phrases.phrases(table(spark, folder, "documents"))
