@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from graphdocs.llm.slots import slot_table, slots
 from graphdocs.plans.tables import stored
 
 LEAST_COUNT = 30
@@ -32,22 +32,12 @@ SCALE = 2_000_000
 
 # What the workers know of a word or a word pair: it is frequent, phrases can start with it, phrases can end with it.
 FREQUENT, STARTS, ENDS = 1, 2, 4
-SLOT_BITS = 24
-SLOT_PAGE = 1 << 14
 
-PORTION = 16_000_000
+# Characters of text that a worker counts at once.
+PORTION = 8_000_000
 
 # Ends of a piece become full stops, which can't stand in words; the rest parts at white space.
 _PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def slots(phrases: np.ndarray) -> np.ndarray:
-    """The place of each phrase, a row of word hashes, in the workers' table."""
-    mixed = phrases[:, 0]
-    for k in range(1, phrases.shape[1]):
-        mixed = mixed * _FACTOR + phrases[:, k]
-    return ((mixed * _FACTOR) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def hashed_words(texts: list[str], start: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -125,27 +115,6 @@ def counted(documents: DataFrame, sizes: list[int], seed: int, table: np.ndarray
     return found.groupBy("lang", "phrase").agg(*columns)
 
 
-def slot_table(phrases: DataFrame) -> np.ndarray:
-    """The workers' table of ``phrase, flags`` rows: a byte for each slot, whatever the number of phrases."""
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                slot = slots(np.frombuffer(b"".join(batch["phrase"]), dtype=np.uint64).reshape(len(batch), -1))
-                yield pd.DataFrame({"page": slot // SLOT_PAGE, "slot": slot % SLOT_PAGE, "flags": batch["flags"]})
-
-    def fill(page: pd.DataFrame) -> pd.DataFrame:
-        held = np.zeros(SLOT_PAGE, dtype=np.uint8)
-        np.bitwise_or.at(held, page["slot"].to_numpy(), page["flags"].to_numpy().astype(np.uint8))
-        return pd.DataFrame({"page": page["page"].iloc[:1], "held": [held.tobytes()]})
-
-    placed = phrases.select("phrase", "flags").mapInPandas(place, "page INT, slot INT, flags INT")
-    table = np.zeros(((1 << SLOT_BITS) // SLOT_PAGE, SLOT_PAGE), dtype=np.uint8)
-    for row in placed.groupBy("page").applyInPandas(fill, "page INT, held BINARY").collect():
-        table[row.page] = np.frombuffer(row.held, dtype=np.uint8)
-    return table.ravel()
-
-
 def ratio(together: Column, apart: Column) -> Column:
     """``SCALE * together / apart``, rounded down; the product may pass 64 bits."""
     return F.call_function("div", together.cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(7,0)"), apart.cast("decimal(20,0)"))
@@ -213,7 +182,7 @@ def phrases(documents: DataFrame, kept: int = KEPT) -> DataFrame:
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     seed, words = distinctly_hashed(texts)
     frequent = words.where(F.col("n") >= LEAST_COUNT).select("lang", "phrase", "n")
-    table = slot_table(frequent.withColumn("flags", F.lit(FREQUENT)))
+    table = slot_table(frequent.select(F.col("phrase").alias("key"), F.lit(FREQUENT).alias("flags")))
     pairs = stored(counted(texts, [2], seed, table).where(F.col("n") >= LEAST_COUNT), "word-pairs")
     pairs = stored(with_scores(pairs, frequent), "word-pairs")
     best, wanted = None, 2 * kept
@@ -239,7 +208,7 @@ def settled(texts: DataFrame, seed: int, frequent: DataFrame, pairs: DataFrame,
     least = stored(last.groupBy("lang").agg(F.when(F.count("*") < wanted, 0).otherwise(F.min("score")).alias("least")), "thresholds")
     held = pairs.join(least, "lang")
     bound = lambda part, flag: F.when(ratio(F.col("a"), F.col("a") + F.col(part)) >= F.col("least"), flag).otherwise(0)
-    table = slot_table(held.select("phrase", (F.lit(FREQUENT) + bound("l", STARTS) + bound("r", ENDS)).alias("flags")))
+    table = slot_table(held.select(F.col("phrase").alias("key"), (F.lit(FREQUENT) + bound("l", STARTS) + bound("r", ENDS)).alias("flags")))
     longer = stored(counted(texts, [*range(3, LONGEST + 1)], seed, table).where(F.col("n") >= LEAST_COUNT), "phrases")
     counts = frequent.unionByName(pairs.select("lang", "phrase", F.col("a").alias("n"))).unionByName(longer)
     above = held.drop("least").unionByName(with_scores(longer, counts)).join(least, "lang").where("score >= least")

@@ -1,8 +1,8 @@
 """BPE with word ends: texts to token ids and back, encoding text that documents share only once.
 
 A rolling hash cuts every text into chunks.  The cuts depend only on the few bytes
-before them, so a passage is cut alike in every document that has it.  Chunks of several documents
-are encoded once and joined to these documents by their digest.
+before them, so a passage is cut alike in every document that has it.  Chunks that occur repeatedly
+are encoded once and joined to their documents by their digest.  Only documents with such chunks are shuffled.
 
 A cut can fall inside a word.  So a chunk lends only its whole words, and the
 words at each join are encoded again from white space to white space.  No token
@@ -14,16 +14,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 from graphdocs.llm.byte_bpe import portions
+from graphdocs.llm.slots import slot_table, slots
 from graphdocs.plans.tables import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -34,6 +36,7 @@ LEAST_BYTES = 256
 
 # A worker forgets its words beyond this number, which bounds its memory, and meets them again.
 REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 20_000
 
 _FACTOR = 0x9E3779B1
 
@@ -63,6 +66,10 @@ def chunks(text: bytes) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def digests(text: bytes) -> list[tuple[bytes, int, int]]:
+    return [(xxh3_128_digest(text[start:end]), start, end) for start, end in chunks(text)]
+
+
 class Encoder:
     """A vocabulary with the words met so far.  Ids are packed as little-endian unsigned 32-bit numbers."""
 
@@ -83,12 +90,12 @@ class Encoder:
             self.words = {b"": b""}
         parted = [text.replace(b"\n", b" ").split(b" ") for text in texts]
         new = [*set().union(*parted).difference(self.words)]
-        found = [word.ids for word in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
-        at = 0
-        for word, ids in zip(new, found, strict=True):
-            self.words[word] = packed[at : at + 4 * len(ids)]
-            at += 4 * len(ids)
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            words = new[first : first + WORDS_AT_ONCE]
+            found = [word.ids for word in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
+            packed = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
+            ends = [0, *accumulate(4 * len(ids) for ids in found)]
+            self.words.update(zip(words, [packed[a:b] for a, b in zip(ends, ends[1:], strict=False)], strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in parted]
 
     def encode_around(self, texts: list[bytes], shared: list[dict[bytes, bytes]]) -> list[bytes]:
@@ -98,8 +105,8 @@ class Encoder:
         ends = []
         for text, known in zip(texts, shared, strict=True):
             last = 0
-            for start, end in chunks(text) if known else ():
-                ids = known.get(xxh3_128_digest(text[start:end]))
+            for digest, start, end in digests(text) if known else ():
+                ids = known.get(digest)
                 if ids is not None:
                     stretches.append(text[last:start])
                     lent.append((len(stretches), ids))
@@ -133,33 +140,60 @@ def as_bytes(texts: pd.Series) -> list[bytes]:
     return [(text or "").encode() for text in texts]
 
 
-def chunk_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id, digest``: the chunks of every text."""
+def repeated_chunks(texts: DataFrame) -> DataFrame:
+    """``digest`` of every chunk that occurs more than once."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[xxh3_128_digest(text[a:b]) for a, b in chunks(text)] for text in as_bytes(batch["text"])]
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [*map(len, found)]), "digest": [*chain.from_iterable(found)]})
+            yield pd.DataFrame({"digest": [digest for text in as_bytes(batch["text"]) for digest, _, _ in digests(text)]})
+
+    found = texts.select("text").mapInPandas(read, "digest BINARY").groupBy("digest").count()
+    return found.where("count > 1").select("digest")
+
+
+class Sharing:
+    """Tells texts with repeated chunks from others by a table of fixed size, which now and then takes a chunk for repeated."""
+
+    def __init__(self, texts: DataFrame):
+        table = slot_table(repeated_chunks(texts).select(F.col("digest").alias("key"), F.lit(1).alias("flags")))
+        self.held = texts.sparkSession.sparkContext.broadcast(np.packbits(table).tobytes())
 
-    return documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInPandas(read, "doc_id BIGINT, digest BINARY")
+    def repeated(self, texts: list[bytes]) -> list[dict[bytes, bytes]]:
+        """The repeated chunks of each text by digest."""
+        held = np.frombuffer(self.held.value, dtype=np.uint8)
+        found = [digests(text) for text in texts]
+        keys = b"".join(digest for each in found for digest, _, _ in each)
+        slot = slots(np.frombuffer(keys, dtype=np.uint64).reshape(-1, 2))
+        known = iter((held[slot >> 3] >> (7 - (slot & 7)) & 1).tolist())
+        return [{digest: text[a:b] for digest, a, b in each if next(known)} for text, each in zip(texts, found, strict=True)]
 
+    def rows(self, texts: DataFrame, sharing: bool) -> DataFrame:
+        """The documents with repeated chunks, or those without."""
 
-def encoded_once(documents: DataFrame, places: DataFrame, vocabulary) -> DataFrame:
-    """``digest, ids`` of the chunks that occur repeatedly, each read from one of its documents."""
-    repeated = places.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n > 1")
-    wanted = stored(repeated.groupBy("doc_id").agg(F.collect_list("digest").alias("digests")), "shared-chunks")
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch[[bool(chunks) == sharing for chunks in self.repeated(as_bytes(batch["text"]))]]
+
+        return texts.mapInPandas(choose, texts.schema)
+
+
+def lent_chunks(texts: DataFrame, sharing: Sharing, vocabulary: Broadcast[str]) -> DataFrame:
+    """``doc_id, lent``: the repeated chunks of each document, by digest with their token ids; each is encoded once."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = sharing.repeated(as_bytes(batch["text"]))
+            ids = np.repeat(batch["doc_id"].to_numpy(), [*map(len, found)])
+            yield pd.DataFrame({"doc_id": ids, "digest": [*chain(*found)], "chunk": [*chain.from_iterable(f.values() for f in found)]})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(vocabulary.value)
         for batch in batches:
-            found = {}
-            for text, digests in zip(as_bytes(batch["text"]), batch["digests"], strict=True):
-                asked = set(digests)
-                found |= {d: text[a:b] for a, b in chunks(text) if (d := xxh3_128_digest(text[a:b])) in asked}
-            yield pd.DataFrame({"digest": [*found], "ids": encoder.encode([*found.values()])})
+            yield pd.DataFrame({"digest": batch["digest"], "ids": encoder_of(vocabulary.value).encode([*batch["chunk"]])})
 
-    encoded = documents.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(encode, "digest BINARY, ids BINARY")
-    return stored(encoded.dropDuplicates(["digest"]), "shared-chunks")
+    places = texts.where("doc_id IS NOT NULL").mapInPandas(read, "doc_id BIGINT, digest BINARY, chunk BINARY")
+    once = places.groupBy("digest").agg(F.first("chunk").alias("chunk")).mapInPandas(encode, "digest BINARY, ids BINARY")
+    lent = places.select("doc_id", "digest").distinct().join(stored(once, "shared-chunks"), "digest")
+    return lent.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "ids")).alias("lent"))
 
 
 def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -169,21 +203,24 @@ def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
     empty texts have none.  Repeated rows give repeated rows; other columns of
     ``documents`` are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    places = stored(chunk_digests(documents), "chunks")
-    lent = places.distinct().join(encoded_once(documents, places, shared), "digest")
-    lent = stored(lent.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "ids")).alias("lent")), "shared-chunks")
+    texts = documents.select("doc_id", "text")
+    shared, sharing = documents.sparkSession.sparkContext.broadcast(vocabulary), Sharing(texts)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(shared.value)
         for batch in batches:
             for part in portions(batch, "text"):
-                known = [{} if chunks is None else {c["digest"]: c["ids"] for c in chunks} for chunks in part["lent"]]
+                known = [{} if lent is None else {c["digest"]: c["ids"] for c in lent} for lent in part["lent"]]
                 ids = encoder.encode_around(as_bytes(part["text"]), known)
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": [encoder.decode(i).decode() for i in ids]})
 
-    joined = documents.select("doc_id", "text").join(lent, "doc_id", "left")
-    return joined.mapInPandas(encode, "doc_id BIGINT, ids BINARY, decoded STRING")
+    alone = sharing.rows(texts, False)
+    others = stored(sharing.rows(texts, True), "sharing-texts")
+    lent = stored(lent_chunks(others, sharing, shared), "shared-chunks")
+    # Both sides grow with the corpus, so neither is broadcast.
+    joined = others.join(lent.hint("merge"), "doc_id", "left")
+    rows = alone.withColumn("lent", F.lit(None).cast(lent.schema["lent"].dataType)).unionByName(joined)
+    return rows.mapInPandas(encode, "doc_id BIGINT, ids BINARY, decoded STRING")
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphdocs.llm import phrases as ph
+from graphdocs.llm.slots import SLOT_BITS
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -58,7 +59,7 @@ def test_phrases_equal_a_plain_count(spark, kept, monkeypatch):
 
 def test_a_table_with_all_slots_taken_rules_nothing_out(spark):
     documents = [*made_up(random.Random(1), 100)]
-    full = np.full(1 << ph.SLOT_BITS, 7, dtype=np.uint8)
+    full = np.full(1 << SLOT_BITS, 7, dtype=np.uint8)
     frame = spark.createDataFrame([(text, "en") for text, _ in documents], "text STRING, lang STRING")
     got = ph.counted(frame, [2, 3, 4], 0, full).selectExpr("octet_length(phrase) / 8 size", "n").groupBy("size").agg(F.count("*"), F.sum("n"))
     want = {size: Counter() for size in (2, 3, 4)}

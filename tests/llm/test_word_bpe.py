@@ -25,7 +25,7 @@ def test_documents_that_share_passages(spark, vocabulary, whole):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("abcdeéß'1 ,\t", k=pick.randrange(1, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
-    passages = [text(700) for _ in range(4)]
+    passages = [text(2500) for _ in range(4)]
     documents = [(i, text(pick.randrange(300)) + pick.choice(["", " ", "\n", "x"]) + pick.choice(passages) + text(90), "x") for i in range(60)]
     odd = [None, "", " ", "\n\n", "a", "x" * 5000, "ab " * 3000, "á é  b", "It's <|endoftext|>now<|startoftext|>", "\x1c\x1f\x85 z", "İstanbul ΑΣ ǅ", "\U0001f600️"]
     documents += [(100 + i, t, None) for i, t in enumerate(odd)] + [(None, passages[0], "n"), (0, passages[1], "same id"), documents[5]]
@@ -34,9 +34,12 @@ def test_documents_that_share_passages(spark, vocabulary, whole):
     want = [whole.encode(t or "", add_special_tokens=False).ids for _, t, _ in documents]
     assert got == sorted((-1 if i is None else i, ids, whole.decode(ids, skip_special_tokens=False)) for (i, _, _), ids in zip(documents, want, strict=True))
 
-    places = wb.chunk_digests(frame)
-    once = wb.encoded_once(frame, places, spark.sparkContext.broadcast(vocabulary)).count()
-    assert 4 <= once < places.count() / 4
+    sharing = wb.Sharing(frame)
+    repeated = wb.repeated_chunks(frame).count()
+    assert repeated >= 4
+    assert sharing.rows(frame.select("doc_id", "text"), True).count() >= 60
+    lent = wb.lent_chunks(frame, sharing, spark.sparkContext.broadcast(vocabulary)).collect()
+    assert len({c.digest for r in lent for c in r.lent}) == repeated < sum(len(r.lent) for r in lent) / 4
 
 
 def test_no_documents(spark, vocabulary):
