@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain, compress, count, pairwise, repeat
+from operator import not_
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,10 @@ WORDS_AT_ONCE = 20_000
 
 _FACTOR = 0x9E3779B1
 
+# A word of a single token, set between others to tell their ids apart.
+_BETWEEN = b"|"
+_MARKS = b".,;:!?*$&%#()[]{}-+=/\"'"
+
 
 def cuts(text: bytes) -> list[int]:
     """Places where the hash of the 16 bytes before them is small, at least ``LEAST_BYTES`` apart."""
@@ -80,6 +85,7 @@ class Encoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
         self.words: dict[bytes, bytes] = {b"": b""}
+        self.between = int(self.ids([_BETWEEN])[0][0])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of each text.
@@ -89,14 +95,41 @@ class Encoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {b"": b""}
         parted = [text.replace(b"\n", b" ").split(b" ") for text in texts]
-        new = [*set().union(*parted).difference(self.words)]
+        found = [[*map(self.words.get, words)] for words in parted]
+        gaps = [[*compress(count(), map(not_, ids))] for ids in found]
+        self.learn({words[at] for words, places in zip(parted, gaps, strict=True) for at in places})
+        for words, ids, places in zip(parted, found, gaps, strict=True):
+            for at in places:
+                ids[at] = self.words[words[at]]
+        return [b"".join(ids) for ids in found]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode words not met before.
+
+        Punctuation at a word's end has ids of its own, so the word is encoded without it.  Many words
+        go in one text, which is faster than one by one.
+        """
+        new = words.difference(self.words)
+        stems = {word: stem for word in new if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha() and _BETWEEN not in word}
+        marks = {word[len(stem) :] for word, stem in stems.items()}
+        new = [*new.difference(stems).union(stems.values(), marks).difference(self.words)]
+        alone = [word for word in new if _BETWEEN in word]
         for first in range(0, len(new), WORDS_AT_ONCE):
-            words = new[first : first + WORDS_AT_ONCE]
-            found = [word.ids for word in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
-            ends = [0, *accumulate(4 * len(ids) for ids in found)]
-            self.words.update(zip(words, [packed[a:b] for a, b in zip(ends, ends[1:], strict=False)], strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in parted]
+            part = [word for word in new[first : first + WORDS_AT_ONCE] if _BETWEEN not in word]
+            ids = self.ids([b" ".join(chain.from_iterable(zip(part, repeat(_BETWEEN))))])[0]
+            ends = np.flatnonzero(ids == self.between)
+            if len(ends) != len(part):
+                alone += part
+                continue
+            packed = np.delete(ids, ends).tobytes()
+            places = [0, *(4 * (ends - np.arange(len(ends)))).tolist()]
+            self.words.update(zip(part, [packed[a:b] for a, b in pairwise(places)], strict=True))
+        self.words.update(zip(alone, [ids.tobytes() for ids in self.ids(alone)], strict=True))
+        self.words.update([(word, self.words[stem] + self.words[word[len(stem) :]]) for word, stem in stems.items()])
+
+    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(text.ids, dtype="<u4") for text in found]
 
     def encode_around(self, texts: list[bytes], shared: list[dict[bytes, bytes]]) -> list[bytes]:
         """Token ids of each text, taken from ``shared`` for chunks whose digest is there."""
@@ -167,14 +200,9 @@ class Sharing:
         known = iter((held[slot >> 3] >> (7 - (slot & 7)) & 1).tolist())
         return [{digest: text[a:b] for digest, a, b in each if next(known)} for text, each in zip(texts, found, strict=True)]
 
-    def rows(self, texts: DataFrame, sharing: bool) -> DataFrame:
+    def rows(self, batch: pd.DataFrame, sharing: bool) -> pd.DataFrame:
         """The documents with repeated chunks, or those without."""
-
-        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch[[bool(chunks) == sharing for chunks in self.repeated(as_bytes(batch["text"]))]]
-
-        return texts.mapInPandas(choose, texts.schema)
+        return batch[[bool(chunks) == sharing for chunks in self.repeated(as_bytes(batch["text"]))]]
 
 
 def lent_chunks(texts: DataFrame, sharing: Sharing, vocabulary: Broadcast[str]) -> DataFrame:
@@ -206,21 +234,30 @@ def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
     texts = documents.select("doc_id", "text")
     shared, sharing = documents.sparkSession.sparkContext.broadcast(vocabulary), Sharing(texts)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(part: pd.DataFrame, known: list[dict[bytes, bytes]]) -> pd.DataFrame:
         encoder = encoder_of(shared.value)
+        ids = encoder.encode_around(as_bytes(part["text"]), known)
+        return pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": [encoder.decode(i).decode() for i in ids]})
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in portions(sharing.rows(batch, False), "text"):
+                yield encoded(part, [{}] * len(part))
+
+    def encode_lent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in portions(batch, "text"):
-                known = [{} if lent is None else {c["digest"]: c["ids"] for c in lent} for lent in part["lent"]]
-                ids = encoder.encode_around(as_bytes(part["text"]), known)
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": [encoder.decode(i).decode() for i in ids]})
+                yield encoded(part, [{} if lent is None else {c["digest"]: c["ids"] for c in lent} for lent in part["lent"]])
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (sharing.rows(batch, True) for batch in batches)
 
-    alone = sharing.rows(texts, False)
-    others = stored(sharing.rows(texts, True), "sharing-texts")
+    schema = "doc_id BIGINT, ids BINARY, decoded STRING"
+    others = stored(texts.mapInPandas(choose, texts.schema), "sharing-texts")
     lent = stored(lent_chunks(others, sharing, shared), "shared-chunks")
     # Both sides grow with the corpus, so neither is broadcast.
     joined = others.join(lent.hint("merge"), "doc_id", "left")
-    rows = alone.withColumn("lent", F.lit(None).cast(lent.schema["lent"].dataType)).unionByName(joined)
-    return rows.mapInPandas(encode, "doc_id BIGINT, ids BINARY, decoded STRING")
+    return texts.mapInPandas(encode, schema).unionByName(joined.mapInPandas(encode_lent, schema))
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:

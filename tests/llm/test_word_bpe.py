@@ -37,7 +37,7 @@ def test_documents_that_share_passages(spark, vocabulary, whole):
     sharing = wb.Sharing(frame)
     repeated = wb.repeated_chunks(frame).count()
     assert repeated >= 4
-    assert sharing.rows(frame.select("doc_id", "text"), True).count() >= 60
+    assert len(sharing.rows(frame.select("doc_id", "text").toPandas(), True)) >= 60
     lent = wb.lent_chunks(frame, sharing, spark.sparkContext.broadcast(vocabulary)).collect()
     assert len({c.digest for r in lent for c in r.lent}) == repeated < sum(len(r.lent) for r in lent) / 4
 
