@@ -1,13 +1,19 @@
 """Fuzzy line deduplication: lines that are nearly the same across all documents are kept once.
 
-Lines that can be similar enough always share a run of words, and of each such
-run they pick the same short part.  Lines with a part in common are candidates, and
-word-level edit similarity decides.  Linked lines form groups, and of each group the first line stays.
+Two lines may differ in a fifth of their words.  So if each line is listed under slightly more than
+a fifth of its words, the rarest ones, any two such lines meet under one of them.
+Word-level edit similarity decides on the pairs that meet.  Linked lines form groups, and of each group the first line stays.
+
+Where very many lines meet under one word, most are copies of one template.  These are
+linked first: SimHash gives each line a fingerprint, lines that agree in one of its four blocks
+are compared with the smallest of them, and only lines that are then still apart are compared in pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import log2
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphdocs.functions.once import with_once
@@ -16,134 +22,213 @@ from graphdocs.plans.tables import broadcast_if_small, stored
 
 SIMILARITY = 0.8
 
-BROADCAST_ROWS = 1_000_000
+# Tables are broadcast up to this many list entries or rows, of up to 24 bytes each.
+BROADCAST_ENTRIES = 1_000_000
+
+# Lines under one word, beyond which SimHash links them first, and rows of a word in one task.
+CROWD = 50
+TOGETHER = 4000
+
+# Word counts are kept for this many groups of words, which is enough to tell rare words from common ones.
+WORD_SLOTS = 1 << 16
+
+_BLOCKS, _BLOCK_BITS = 4, 16
 
 
 def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def words_of(line: Column) -> Column:
-    """The words of a line without regard to case and outer spaces."""
-    return F.split(F.lower(F.trim(line)), " ")
+def places_left(dropped: Column) -> Column:
+    """The places of ``_lines`` that are not dropped."""
+    every = F.sequence(F.lit(0), F.size("_lines") - 1)
+    return F.when(dropped.isNull(), every).otherwise(F.array_except(every, dropped))
+
+
+def with_lists(documents: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
+    """Join lists by ``doc_id``; they are broadcast if they are short in all."""
+    entries = lists.agg(F.sum(F.size(column))).first()[0] or 0
+    return documents.join(F.broadcast(lists) if entries <= BROADCAST_ENTRIES else lists, "doc_id", how)
 
 
 def placed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, at, line, n``: each line that is not blank, by document and place.
+    """``doc_id, at, line``: each line that is not blank, by document and place; ``line`` is equal for equal lines."""
+    lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
+    return lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''").select("doc_id", "at", F.xxhash64("text").alias("line"))
+
+
+def later_places(places: DataFrame, kin: str) -> DataFrame:
+    """``doc_id, dropped``: for each document its places of lines that stand elsewhere before, by ``kin``."""
+    first = places.groupBy(kin).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("held")).where("held > 1")
+    again = places.join(broadcast_if_small(stored(first.drop("held"), "repeated-lines"), BROADCAST_ENTRIES), kin)
+    return again.where(F.struct("doc_id", "at") != F.col("first")).groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
+
+
+def distinct_texts(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``text``: each line once, lower-cased and trimmed."""
+    joined = with_lists(documents.select("doc_id", "text"), repeated, "dropped", "left")
+    split = with_once(joined, "_lines", split_lines(F.lower("text")))
+    texts = F.transform(places_left(F.col("dropped")), lambda at: F.trim(F.col("_lines")[at]))
+    return split.select(F.explode(texts).alias("text")).where("text <> ''")
+
+
+def texts_of(lines: DataFrame, places: DataFrame, documents: DataFrame) -> DataFrame:
+    """``line, words`` of these lines, read where each stands first."""
+    wanted = places.join(broadcast_if_small(stored(lines.distinct(), "wanted-lines"), BROADCAST_ENTRIES), "line")
+    listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "line")).alias("places"))
+    joined = with_lists(documents.select("doc_id", "text"), stored(listed, "line-places"), "places", "inner")
+    split = with_once(joined, "_lines", split_lines(F.lower("text")))
+    read = F.transform("places", lambda p: F.struct(p["line"], F.trim(F.col("_lines")[p["at"]]).alias("text")))
+    found = split.select(F.explode(read).alias("one")).select("one.line", F.split("one.text", " ").alias("words"))
+    return found.dropDuplicates(["line"])
+
+
+def slot(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(WORD_SLOTS)).cast("int")
 
-    ``line`` is equal for equal lines, and ``n`` counts words.
+
+def word_levels(texts: DataFrame) -> bytes:
+    """For each slot how frequent its words are, on a scale from 0 to 127."""
+    words = texts.select(F.explode(F.split("text", " ")).alias("word"))
+    levels = bytearray(WORD_SLOTS)
+    for row in words.groupBy(slot(F.xxhash64("word")).alias("slot")).count().collect():
+        levels[row["slot"]] = min(int(3 * log2(row["count"])), 127)
+    return bytes(levels)
+
+
+def most_edits(n: Column) -> Column:
+    """The words that may differ in lines of which the longer has ``n``."""
+    return F.floor((1 - SIMILARITY) * n + 1e-9).cast("int")
+
+
+def line_words(texts: DataFrame, levels: bytes) -> DataFrame:
+    """``word, line, n, bits``: each line under its rarest words, of which any two lines similar enough share one.
+
+    At most ``most_edits(n)`` of a line's ``n`` words are missing in a similar line.  So of one
+    word more, in an order that all lines agree on, both lines have the first that is common to them.  Lines
+    below four words have no similar ones.  ``bits`` has a bit for every word of the line.
     """
-    lines = documents.select("doc_id", F.posexplode(split_lines(F.lower("text"))).alias("at", "text"))
-    lines = lines.select("doc_id", "at", F.trim("text").alias("text")).where("text <> ''")
-    return lines.select("doc_id", "at", F.xxhash64("text").alias("line"), F.size(F.split("text", " ")).alias("n"))
+    known = F.lit(levels)
+    hashes = with_once(
+        texts.select("text", F.split("text", " ").alias("words")).where(F.size("words") >= 4), "hashes", F.transform("words", lambda w: F.xxhash64(w))
+    )
+    level = lambda h: F.ascii(F.substring(known, slot(h) + 1, F.lit(1)).cast("string")).cast("bigint")
+    ordered = F.sort_array(F.transform("hashes", lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
+    n = F.size("hashes")
+    bits = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda held, h: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(h, F.lit(64)).cast("int"))))
+    return hashes.select(
+        F.xxhash64("text").alias("line"), n.alias("n"), bits.alias("bits"), F.explode(F.array_distinct(F.slice(ordered, F.lit(1), most_edits(n) + 1))).alias("word")
+    )
 
 
-def words_of_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """``line, words`` of distinct lines, read where each stands first."""
-    wanted = stored(lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "line")).alias("places")), "line-places")
-    found = documents.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id")
-    split = with_once(found, "lines", split_lines(F.col("text"))).select("lines", F.explode("places").alias("place"))
-    return with_once(split.select("place.line", F.col("lines")[F.col("place.at")].alias("text")), "words", words_of(F.col("text"))).select("line", "words")
+def shared_words(rows: DataFrame) -> DataFrame:
+    """The rows of words that several lines are listed under, with their number ``held``."""
+    held = rows.groupBy("word").agg(F.count("*").alias("held")).where("held > 1")
+    return rows.join(held, "word")
 
 
-def part_at(at: Column) -> Column:
-    """A number for the ``size`` words from ``at`` on, smaller the more letters they have: long words are rare."""
-    words = [F.get("words", at), F.get("words", at + 1), F.when(F.col("size") > 2, F.get("words", at + 2))]
-    letters = F.least(F.octet_length(F.concat_ws("", *words)), F.lit(63)).cast("bigint")
-    return F.shiftleft(F.lit(63) - letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 7))
+def alike(x: str, y: str) -> Column:
+    """Whether two lines may be similar by their numbers of words and the words that only one of them can have."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    longer = F.greatest(n, m)
+    only = lambda a, b: F.bit_count(F.col(f"{a}.bits").bitwiseAND(F.bitwise_not(F.col(f"{b}.bits"))))
+    return (longer - F.least(n, m) <= most_edits(longer)) & (only(x, y) <= n - longer + most_edits(longer)) & (only(y, x) <= m - longer + most_edits(longer))
 
 
-def parts_of(lines: DataFrame) -> DataFrame:
-    """``line, n, part``: parts of each line, of which any two lines similar enough share one.
+def fingerprint_blocks(words: Column) -> Column:
+    """Four blocks of 16 bits: of each bit of the words' hashes, whether most words have it.
 
-    If the longer of two lines has ``s`` words, at most ``s / 5`` of them are edited, and the rest forms
-    at most one run more than that.  So the longest shared run has four words, or three if ``s`` is
-    below 16, or two if it is 5.  Of neighbouring parts that fit in such a run the smallest is
-    picked, in both lines the same.  Lines of 13 to 15 words can have partners on both sides of 16.
+    Four bits are counted at once, in fields of one number.  In lines of over 65,535 words fields
+    run over, which makes fingerprints poorer, not wrong.
     """
-    known = lines.select("line", "words", F.size("words").alias("n")).where("n >= 4")
-    sizes = F.when(F.col("n") < 13, F.array(F.lit(2))).when(F.col("n") < 16, F.array(F.lit(2), F.lit(3))).otherwise(F.array(F.lit(3)))
-    sized = known.select("*", F.explode(sizes).alias("size"))
-    last = F.col("n") - F.col("size") - F.when(F.col("n") < 6, 0).otherwise(1)
-    each = sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    at = F.col("at")
-    picked = lambda i: F.least(part_at(i), F.when(F.col("n") >= 6, part_at(i + 1)))
-    new = F.when((at == 0) | (picked(at) != picked(at - 1)), F.array(picked(at)))
-    return each.select("line", "n", F.explode(new).alias("part"))
+    hashes, field = F.transform(words, lambda w: F.xxhash64(w)), (1 << _BLOCK_BITS) - 1
+    ones = F.lit(sum(1 << _BLOCK_BITS * b for b in range(_BLOCKS)))
+    count = lambda j: F.aggregate(hashes, F.lit(0).cast("bigint"), lambda held, h: held + F.shiftrightunsigned(h, j).bitwiseAND(ones))
+    counts = [count(j) for j in range(_BLOCK_BITS)]
+    most = lambda b, j: 2 * F.shiftrightunsigned(counts[j], _BLOCK_BITS * b).bitwiseAND(F.lit(field)) > F.size(words)
+    return F.array(*[sum((F.when(most(b, j), 1 << j).otherwise(0) for j in range(_BLOCK_BITS)), F.lit(b << _BLOCK_BITS)) for b in range(_BLOCKS)])
+
+
+def crowd_pairs(crowds: DataFrame, places: DataFrame, documents: DataFrame) -> DataFrame:
+    """``a, b``: each line of a crowd with the smallest that shares a word and a block of the fingerprint."""
+    texts = texts_of(crowds.select("line"), places, documents)
+    prints = stored(texts.select("line", fingerprint_blocks(F.col("words")).alias("blocks")), "fingerprints")
+    rows = crowds.join(broadcast_if_small(prints, BROADCAST_ENTRIES), "line").select("word", F.explode("blocks").alias("block"), "line", "n", "bits")
+    least = rows.groupBy("word", "block").agg(F.min(F.struct("line", "n", "bits")).alias("y"))
+    met = rows.select("word", "block", F.struct("line", "n", "bits").alias("x")).join(least, ["word", "block"])
+    return met.where((F.col("x.line") > F.col("y.line")) & alike("x", "y")).select(F.col("y.line").alias("a"), F.col("x.line").alias("b")).distinct()
+
 
+def pairs_apart(rows: DataFrame) -> DataFrame:
+    """``a, b``: lines under one word that may be similar but have different ``kin``.
 
-def shared_parts(parts: DataFrame) -> DataFrame:
-    """``part, line, n, lead``: the parts that several lines have, with the smallest of these lines."""
-    lines = Window.partitionBy("part")
-    held = parts.select("*", F.min(F.struct("line", "n")).over(lines).alias("lead"), F.max("line").over(lines).alias("last"))
-    return held.where("lead.line <> last").select("part", "line", "n", "lead").distinct()
+    In a crowd only lines outside its largest group are compared with the others.  Large
+    crowds are dealt out to several tasks.
+    """
+    sizes = rows.where(F.col("held") > CROWD).groupBy("word", "kin").agg(F.count("*").alias("size"))
+    main = stored(sizes.groupBy("word").agg(F.max_by("kin", F.struct("size", "kin")).alias("main")), "crowds")
+    known = rows.join(broadcast_if_small(main, BROADCAST_ENTRIES), "word", "left")
+    parts = F.ceil(F.col("held") / TOGETHER).cast("int")
+    line = F.struct("line", "n", "bits", "kin")
+    some = known.where("main IS NULL OR kin <> main").select("word", line.alias("x"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    every = known.select("word", line.alias("y"), F.pmod("line", parts).cast("int").alias("part"), F.coalesce(F.col("kin") == F.col("main"), F.lit(False)).alias("is_main"))
+    met = some.join(every, ["word", "part"]).where((F.col("x.kin") != F.col("y.kin")) & (F.col("is_main") | (F.col("x.line") < F.col("y.line"))) & alike("x", "y"))
+    return met.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
 
 
-def alike(n: str, m: str) -> Column:
-    """Whether lines of so many words may be similar."""
-    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+def letters(words: str, seed: int) -> Column:
+    """Words as single characters, so that the edit distance of two strings counts words."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(55_000)) + 256), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, places: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose lines need at most a fifth of their words changed to be equal.
 
-    Words become single characters, so that the edit distance of two strings counts words.
-    """
-    pairs = stored(pairs.distinct(), "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines.select("line", "first"), "line")
-    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(55_000)) + 256), 4, "0")
-    letters = F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-16BE")
-    texts = stored(words_of_lines(needed, documents).select("line", letters.alias("letters")), "line-words")
-    a, b = (texts.select(F.col("line").alias(side), F.col("letters").alias(f"in_{side}")) for side in "ab")
-    most = F.floor((1 - SIMILARITY) * F.greatest(F.length("in_a"), F.length("in_b")) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", F.col("in_a"), F.col("in_b"), most)
-    return pairs.join(a, "a").join(b, "b").where(edits >= 0).select("a", "b")
-
-
-def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """``node, component``: lines that similarity links, with one line for each group.
-
-    Lines that share a part are first compared with the smallest of them, which joins
-    most copies of a template.  Only lines still apart are then compared in pairs.
+    Different words can become one character, so the distance is taken in two such alphabets.
     """
-    shared = stored(shared_parts(parts_of(words_of_lines(lines, documents))), "line-parts")
-    near_lead = shared.where((F.col("line") != F.col("lead.line")) & alike("n", "lead.n"))
-    links = stored(verified(near_lead.select(F.col("lead.line").alias("a"), F.col("line").alias("b")), lines, documents), "line-links")
-    joined = stored(connected_components(links, "a", "b"), "line-groups")
-    grouped = shared.join(joined.withColumnRenamed("node", "line"), "line", "left")
-    grouped = stored(grouped.select("part", "line", "n", F.coalesce("component", "line").alias("kin")), "line-parts")
-    apart = grouped.alias("x").join(
-        grouped.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.line") < F.col("y.line")) & (F.col("x.kin") != F.col("y.kin")) & alike("x.n", "y.n")
-    )
-    more = verified(apart.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), lines, documents)
+    pairs = stored(pairs, "line-pairs")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("line")), places, documents)
+    texts = stored(texts.select("line", letters("words", 1).alias("one"), letters("words", 2).alias("two")), "line-letters")
+    a, b = (texts.select(F.col("line").alias(side), F.struct("one", "two").alias(f"in_{side}")) for side in "ab")
+    most = most_edits(F.greatest(F.length("in_a.one"), F.length("in_b.one")))
+    near = [F.call_function("levenshtein", F.col(f"in_a.{k}"), F.col(f"in_b.{k}"), most) >= 0 for k in ("one", "two")]
+    return pairs.join(a, "a").join(b, "b").where(near[0] & near[1]).select("a", "b")
+
+
+def similar_lines(places: DataFrame, repeated: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, component``: lines that similarity links, with one line for each group."""
+    texts = distinct_texts(documents, repeated)
+    rows = stored(shared_words(line_words(texts, word_levels(texts))), "line-words")
+    links = stored(verified(crowd_pairs(rows.where(F.col("held") > CROWD), places, documents), places, documents), "line-links")
+    joined = stored(connected_components(links, "a", "b"), "line-groups").withColumnRenamed("node", "line")
+    grouped = rows.join(broadcast_if_small(joined, BROADCAST_ENTRIES), "line", "left").withColumn("kin", F.coalesce("component", "line"))
+    more = verified(pairs_apart(grouped.drop("component")), places, documents)
     return connected_components(links.unionByName(more), "a", "b")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, dropped``: places of the lines that an earlier document, or the document itself further up, has already."""
     places = stored(placed_lines(documents), "line-places")
-    lines = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first")), "lines")
-    groups = stored(similar_lines(lines, documents), "line-groups")
-    kin = places.join(groups.withColumnRenamed("node", "line"), "line", "left").select("doc_id", "at", F.coalesce("component", "line").alias("kin"))
-    first = kin.groupBy("kin").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("held")).where("held > 1")
-    again = kin.join(first, "kin").where(F.struct("doc_id", "at") != F.col("first"))
-    return again.groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
+    repeated = stored(later_places(places, "line"), "repeated-lines")
+    first = stored(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("line", "first.*"), "first-places")
+    groups = stored(similar_lines(first, repeated, documents), "line-groups").withColumnRenamed("node", "line")
+    kin = places.join(broadcast_if_small(groups, BROADCAST_ENTRIES), "line", "left")
+    return later_places(kin.select("doc_id", "at", F.coalesce("component", "line").alias("kin")), "kin")
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, counts: bool = True) -> DataFrame:
     """The documents with each line that is repeated, or nearly so, left out but for its first place.
 
-    Columns and rows stay as they are, apart from ``text`` and the added
-    ``n_lines`` and ``n_dropped``.  Blank lines stay.  Null texts stay null.  A ``doc_id``
-    stands for one text; repeated rows keep the same lines.
+    Columns and rows stay as they are, apart from ``text``.  With ``counts``,
+    ``n_lines`` and ``n_dropped`` are added, in place of columns of that name.  Blank lines stay.  Null texts stay
+    null.  A ``doc_id`` stands for one text; repeated rows keep the same lines.
     """
     dropped = stored(repeated_lines(documents), "repeated-lines")
-    joined = documents.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left")
-    split = with_once(joined, "_lines", split_lines(F.col("text")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
-    n_dropped = F.coalesce(F.size("dropped"), F.lit(0))
-    return split.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in documents.columns],
-        F.size("_lines").alias("n_lines"), n_dropped.alias("n_dropped"),
-    )
+    joined = with_lists(documents.select(F.col("doc_id").alias("doc_id"), F.struct("*").alias("_row")), dropped, "dropped", "left")
+    split = with_once(joined, "_lines", split_lines(F.col("_row.text")))
+    left = F.transform(places_left(F.col("dropped")), lambda i: F.col("_lines")[i])
+    text = F.when(F.col("dropped").isNull(), F.col("_row.text")).otherwise(F.array_join(left, "\n"))
+    added = {"n_lines": F.size("_lines"), "n_dropped": F.coalesce(F.size("dropped"), F.lit(0))} if counts else {}
+    kept = {c: text if c == "text" else F.col("_row").getField(c) for c in documents.columns}
+    return split.select(*[value.alias(name) for name, value in (kept | added).items()])

@@ -2,7 +2,7 @@
 
 import random
 
-from graphdocs.llm.lines import parts_of, without_repeated_lines
+from graphdocs.llm.lines import line_words, without_repeated_lines, word_levels
 
 
 def edits(a, b):
@@ -74,7 +74,7 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
-def test_similar_lines_share_a_part(spark):
+def test_similar_lines_share_a_word(spark):
     pick = random.Random(6)
     vocabulary = [f"w{i}" for i in range(2000)]
     rows, pairs = [], []
@@ -83,12 +83,34 @@ def test_similar_lines_share_a_part(spark):
         b = edited(pick, a, vocabulary, i % 2 == 0)
         if a != b and edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9:
             pairs.append(i)
-            rows += [(2 * i, a), (2 * i + 1, b)]
-    parts = {}
-    for r in parts_of(spark.createDataFrame(rows, "line BIGINT, words ARRAY<STRING>")).collect():
-        parts.setdefault(r.line, set()).add(r.part)
+            rows += [(" ".join(a),), (" ".join(b),)]
+    texts = spark.createDataFrame(rows, "text STRING")
+    words = {}
+    for r in line_words(texts.select("text"), word_levels(texts)).withColumnRenamed("line", "id").collect():
+        words.setdefault(r.id, set()).add(r.word)
+    ids = [r[0] for r in texts.selectExpr("xxhash64(text)").collect()]
     assert len(pairs) > 2000
-    assert [i for i in pairs if not parts[2 * i] & parts[2 * i + 1]] == []
+    assert [k for k in range(len(pairs)) if not words[ids[2 * k]] & words[ids[2 * k + 1]]] == []
+
+
+def test_copies_of_a_template_are_linked_in_a_crowd(spark):
+    pick = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(400)]
+    template = pick.choices(vocabulary, k=40)
+    documents = [(i, " ".join(edited(pick, template, [*vocabulary, str(i)], False)[: 40 - i % 3])) for i in range(150)]
+    documents += [(200 + i, " ".join(pick.choices(vocabulary, k=20))) for i in range(40)]
+    got = without_repeated_lines(spark.createDataFrame(documents, "doc_id BIGINT, text STRING"))
+    assert {r.doc_id: r.text for r in got.collect()} == expected(documents)
+
+
+def test_columns_with_names_of_the_counts(spark):
+    rows = [(1, "a b", 7, "x", 8, 9, "k"), (2, "a b\nc", 7, "x", 8, 9, "k")]
+    frame = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, dropped INT, _lines STRING, n_lines INT, n_dropped INT, `a.b` STRING")
+    got = without_repeated_lines(frame)
+    assert got.columns == frame.columns
+    assert sorted(map(tuple, got.collect())) == [(1, "a b", 7, "x", 1, 0, "k"), (2, "c", 7, "x", 2, 1, "k")]
+    plain = without_repeated_lines(frame, counts=False)
+    assert sorted(map(tuple, plain.collect())) == [rows[0], (2, "c", *rows[1][2:])]
 
 
 def test_empty_table(spark):
