@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators import components
 from graphdocs.operators.documents import field_of
-from graphdocs.plans.tables import stored
+from graphdocs.plans.tables import broadcast_if_small, stored
 from graphdocs.vocabulary import OWL_CLASS, OWL_THING, RDF_TYPE, REDIRECT, REDIRECT_PREDICATE, SUBCLASS_OF, WIKI_LINK_PREDICATE
 
+BROADCAST_ALIASES = 200_000
+
 
 def redirect_edges(dump_triples: DataFrame, feed_triples: DataFrame | None) -> DataFrame:
     """Distinct ``(alias, target)`` redirect edges with ``in_data`` and ``in_feed`` flags."""
@@ -70,6 +72,22 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
+def canonical_triples(dump_triples: DataFrame, chains: DataFrame) -> DataFrame:
+    """The triples with every alias replaced by the entity it finally leads to, and how many became one.
+
+    Redirects themselves are left out.  Literals stay, even if they read like an alias.  A very common
+    object is split over tasks by Spark's adaptive joins; few aliases are broadcast.
+    """
+    columns = ["subj", "pred", "obj", "object_is_iri", "lang", "datatype"]
+    triples = dump_triples.where(F.col("pred") != REDIRECT_PREDICATE).withColumn("object_is_iri", ~F.col("literal")).select(columns).distinct()
+    finals = broadcast_if_small(stored(chains.where("final_target IS NOT NULL").select("alias", "final_target"), "final-targets"), BROADCAST_ALIASES)
+    subjects = finals.select(F.col("alias").alias("subj"), F.col("final_target").alias("new_subj"))
+    objects = finals.select(F.col("alias").alias("obj"), F.col("final_target").alias("new_obj"), F.lit(True).alias("object_is_iri"))
+    moved = triples.join(subjects, "subj", "left").join(objects, ["obj", "object_is_iri"], "left")
+    renamed = moved.withColumns({"subj": F.coalesce("new_subj", "subj"), "obj": F.coalesce("new_obj", "obj")})
+    return renamed.groupBy(columns).agg(F.count("*").alias("statements"))
+
+
 def redirect_clusters(edges: DataFrame) -> DataFrame:
     """``iri, cluster, size``: each IRI of an undirected edge list with the smallest IRI of its component."""
     found = stored(components.connected_components(edges, "alias", "target"), "clusters")

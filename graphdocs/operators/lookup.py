@@ -201,3 +201,23 @@ def ambiguous_surface_forms(keywords: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("uri")).alias("uris")
     )
     return grouped.select("form", F.size("uris").cast("bigint").alias("entities"), "uris").where(F.col("entities") >= 2)
+
+
+def query_reformulations(lookups: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``query_norm, uri, reformulations, sessions, known``: unclicked queries with what was clicked after rewording.
+
+    The answer to an unclicked query is the next click of its session.  ``known`` tells whether
+    the entity has the query among its keywords already.
+    """
+    norm = F.coalesce(lookup_norm(F.col("query_text")), F.lit("")).alias("query_norm")
+    asked = lookups.where("session_key IS NOT NULL").select("session_key", "lookup_id", "asked_at", "clicked_uri", norm)
+    # In reverse order the next click is the last one seen, which Spark keeps as it goes.
+    seen = Window.partitionBy("session_key").orderBy(F.desc("asked_at"), F.desc("lookup_id")).rowsBetween(Window.unboundedPreceding, -1)
+    click = F.when(F.col("clicked_uri").isNotNull(), F.struct("clicked_uri", "query_norm"))
+    answered = asked.withColumn("answer", F.last(click, ignorenulls=True).over(seen))
+    missed = answered.where("clicked_uri IS NULL AND query_norm <> '' AND answer.query_norm <> query_norm")
+    counted = missed.groupBy("query_norm", F.col("answer.clicked_uri").alias("uri")).agg(
+        F.count("*").alias("reformulations"), F.countDistinct("session_key").alias("sessions")
+    )
+    known = keywords.select(F.col("keyword").alias("query_norm"), "uri", F.lit(True).alias("known"))
+    return counted.join(known, ["query_norm", "uri"], "left").withColumn("known", F.coalesce("known", F.lit(False)))

@@ -18,11 +18,11 @@ from graphdocs.operators import changes, graph, learning, lookup, sketches
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
-from graphdocs.plans import publish
+from graphdocs.plans import publish, versions
 from graphdocs.plans.documents import build_documents, entity_facts, feed_aliases
 from graphdocs.plans.tables import Tables, fresh_folder, stored
 from graphdocs.sources import sinks
-from graphdocs.vocabulary import DOCUMENT_COLUMNS, SAME_AS_PREDICATE, URI
+from graphdocs.vocabulary import DOCUMENT_COLUMNS, DOCUMENT_DDL, SAME_AS_PREDICATE, URI
 
 TRIPLE_OUT = ("value", "subj", "pred", "obj", "lang", "datatype")
 
@@ -56,13 +56,9 @@ def dedupe_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write rejected dump rows to a quarantine table and return it read back."""
-    rejected, _accepted = st.quarantine_bad_lines(
-        Tables(spark, folder).dump().select("line_id", "file_name", "line_no", "value")
-    )
-    target = fresh_folder(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(target)
-    return spark.read.schema("line_id BIGINT, file_name STRING, line_no BIGINT, value STRING").parquet(target)
+    """Write rejected dump rows to a quarantine table, build the documents from the others, and return the rejected."""
+    lines = Tables(spark, folder).dump().select("line_id", "file_name", "line_no", "value")
+    return publish.index_checked_lines(lines, fresh_folder(spark, "quarantine"))
 
 
 def line_reject_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,6 +282,12 @@ def resolve_redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
     return graph.resolve_chains(_edges(Tables(spark, folder)))
 
 
+def canonical_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph with aliases replaced by the entities they lead to, written as a table and read back."""
+    triples = st.parse_triples(Tables(spark, folder).dump())
+    return stored(graph.canonical_triples(triples, resolve_redirect_chains(spark, folder)), "canonical-triples")
+
+
 def redirect_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """IRIs connected by redirects grouped into clusters named by their smallest IRI."""
     return graph.redirect_clusters(_edges(Tables(spark, folder)))
@@ -415,6 +417,11 @@ def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.lookup_hit_rate(lookups, lookup.mention_lookup(lookups, keywords))
 
 
+def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
+    """Queries without a click and the entity clicked after rewording them."""
+    return lookup.query_reformulations(*_lookup_inputs(spark, folder))
+
+
 def ambiguous_surface_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised keywords shared by several entities."""
     return lookup.ambiguous_surface_forms(document_keyword_index(spark, folder))
@@ -427,11 +434,6 @@ def _base_triples(t: Tables) -> DataFrame:
     return st.parse_triples(t.dump()).select(*changes.TRIPLE).distinct()
 
 
-def _states(t: Tables) -> DataFrame:
-    valid, _bad = changes.split_changes(t.changesets())
-    return changes.triple_states(_base_triples(t), valid).checkpoint()
-
-
 def apply_changesets(spark: SparkSession, folder: str) -> DataFrame:
     """The dump's triple set after the change feed, written as a table and read back.
 
@@ -446,28 +448,38 @@ def apply_changesets(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(target + "/triples")
 
 
-def _refreshed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(old documents table, refreshed documents table), both written to the shared folder."""
+def _merged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The published documents before and after the change feed was merged, and the buckets that this wrote."""
     t = Tables(spark, folder)
-    aliases = feed_aliases(t.feed())
-    if aliases is not None:
-        aliases = aliases.checkpoint()
-    target = fresh_folder(spark, "documents")
-    build_documents(t.dump(), t.feed()).write.mode("overwrite").parquet(target + "/v1")
-    old = sinks.read_snapshot(spark, target + "/v1")
-    merged = changes.refresh_documents(old, _states(t), aliases, lambda tr: entity_facts(tr, aliases))
-    merged.write.mode("overwrite").parquet(target + "/v2")
-    return old, sinks.read_snapshot(spark, target + "/v2")
+    aliases, target = stored(feed_aliases(t.feed()), "aliases"), fresh_folder(spark, "documents")
+    valid, _bad = changes.split_changes(t.changesets())
+    first = versions.publish(build_documents(t.dump(), t.feed()), target)
+    written = publish.merge_changes(target, _base_triples(t), stored(valid, "changes"), aliases)
+    return versions.read(spark, target, DOCUMENT_DDL, first), versions.read(spark, target, DOCUMENT_DDL), written
 
 
 def refresh_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document table after the change feed: touched documents rebuilt, the rest kept."""
-    return _refreshed(spark, folder)[1]
+    return _merged(spark, folder)[1]
+
+
+def incremental_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged document table, with each row's bucket and whether the merge wrote it."""
+    _old, new, written = _merged(spark, folder)
+    bucket = versions.bucket_of(F.col(URI))
+    return new.withColumns({"bucket": bucket, "rewritten": bucket.isin(written) if written else F.lit(False)})
+
+
+def statement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each statement was present across the change feed, written as a table and read back."""
+    t = Tables(spark, folder)
+    valid, _bad = changes.split_changes(t.changesets())
+    return stored(changes.statement_history(_base_triples(t), valid), "history")
 
 
 def document_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Uris added, removed or changed by the change feed, with the changed fields."""
-    old, new = _refreshed(spark, folder)
+    old, new, _written = _merged(spark, folder)
     return changes.document_diff(old, new)
 
 

@@ -4,6 +4,9 @@ Windows close by arrival: a row counts if it arrives before its window's end
 plus a grace period.  That moment is the rows' event time, ``due``.  Rows come in arrival order,
 so a watermark that trails ``due`` by a window and its grace never passes an
 arrival, and Spark emits each window once, when no row can count for it any more.
+
+Rows written by several tasks at once lie in files that overlap in time.  ``overlap`` says by how many
+minutes a file may reach back behind those before it; the watermark is held back by as much.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def dedupe_changes(spark: SparkSession, source: str, sink: str, checkpoint: str,
     append_rows(once.withColumn("op", clean_op(F.col("op"))), sink, checkpoint, available_now)
 
 
-def in_windows(stream: DataFrame, asked: str, arrived: str, minutes: int, grace: int) -> DataFrame:
+def in_windows(stream: DataFrame, asked: str, arrived: str, minutes: int, grace: int, overlap: int) -> DataFrame:
     """Add ``window_start`` and ``due``, with its watermark, and drop rows that arrive too late for their window."""
     size = minutes * 60_000_000
     micros = F.unix_micros(asked)
@@ -35,16 +38,18 @@ def in_windows(stream: DataFrame, asked: str, arrived: str, minutes: int, grace:
     timed = stream.withColumns({
         "window_start": F.timestamp_micros(start), "due": F.timestamp_micros(start + size + grace * 60_000_000)
     })
-    return timed.withWatermark("due", f"{minutes + grace} minutes").where(F.col(arrived) < F.col("due"))
+    return timed.withWatermark("due", f"{minutes + grace + overlap} minutes").where(F.col(arrived) < F.col("due"))
 
 
 def count_of(condition: Column) -> Column:
     return F.sum(condition.cast("bigint"))
 
 
-def changeset_window_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
+def changeset_window_counts(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0
+) -> None:
     """Append changes and distinct subjects per publication hour and op, six hours after the hour."""
-    rows = in_windows(read_stream(spark, source, CHANGESET_DDL), "published_at", "received_at", 60, 360)
+    rows = in_windows(read_stream(spark, source, CHANGESET_DDL), "published_at", "received_at", 60, 360, overlap)
     valid = rows.withColumn("op", clean_op(F.col("op"))).where(F.col("op").isin(*VALID_OPS))
     once = with_strict_parse(valid.dropDuplicates(["change_id", "due"]))
     # Streams have no distinct count: group by subject first, then count the groups.
@@ -53,9 +58,11 @@ def changeset_window_counts(spark: SparkSession, source: str, sink: str, checkpo
     append_rows(counts.drop("due"), sink, checkpoint, available_now)
 
 
-def lookup_traffic_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
+def lookup_traffic_windows(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0
+) -> None:
     """Append lookups, sessions, anonymous and empty requests per ten minutes of asking, an hour after the window."""
-    rows = in_windows(read_stream(spark, source, LOOKUP_DDL), "asked_at", "logged_at", 10, 60)
+    rows = in_windows(read_stream(spark, source, LOOKUP_DDL), "asked_at", "logged_at", 10, 60, overlap)
     empty = F.col("query_text").isNull() | F.col("query_text").rlike(r"\A" + UNICODE_SPACE + r"*\z")
     by_session = rows.groupBy("due", "window_start", "session_key").agg(F.count("*").alias("n"), count_of(empty).alias("empty"))
     counts = by_session.groupBy("due", "window_start").agg(

@@ -180,3 +180,16 @@ def test_inlink_counts(spark):
     for o in {o for _, o in LINKS}:
         want[o] = (len({s for s, t in LINKS if t == o}), sum(1 for _, t in LINKS if t == o))
     assert got == want
+
+
+def test_canonical_triples_follow_aliases(spark):
+    redirect = "http://dbpedia.org/ontology/wikiPageRedirects"
+    rows = [
+        ("a1", "p", "x", False, None, None), ("e1", "p", "x", False, None, None), ("e1", "p", "a1", False, None, None),
+        ("e1", "p", "a1", True, "en", None), ("c1", "p", "a2", False, None, None), ("a1", redirect, "e1", False, None, None),
+        ("a1", "p", "x", False, None, None),
+    ]
+    triples = spark.createDataFrame(rows, "subj STRING, pred STRING, obj STRING, literal BOOLEAN, lang STRING, datatype STRING")
+    chains = spark.createDataFrame([("a1", "e1"), ("a2", "e1"), ("c1", None)], "alias STRING, final_target STRING")
+    got = sorted(map(tuple, graph.canonical_triples(triples, chains).select("subj", "obj", "object_is_iri", "lang", "statements").collect()), key=repr)
+    assert got == [("c1", "e1", True, None, 1), ("e1", "a1", False, "en", 1), ("e1", "e1", True, None, 1), ("e1", "x", True, None, 2)]

@@ -7,7 +7,11 @@ the log includes null, blank and padded queries and missing ``max_hits``.
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
 from graphdocs.operators import lookup
+from graphdocs.operators.mentions import mentions
 
 DOCS = [
     ("u:paris", ["Paris", "Paris_France"], ["900"]),
@@ -122,3 +126,44 @@ def test_autocomplete_prefixes_match_brute_force(spark):
 def test_ambiguous_surface_forms_lists_every_holder(spark):
     got = {r.form: (r.entities, list(r.uris)) for r in lookup.ambiguous_surface_forms(lookup.keyword_index(docs_df(spark))).collect()}
     assert got == {"paris": (2, ["u:paris", "u:paris2"])}
+
+
+def test_reformulations_match_a_walk_over_each_session(spark):
+    pick = random.Random(3)
+    start = datetime(2024, 5, 1)
+    clicks = [None, None, "u:paris", "u:par", "u:gone"]
+    rows = [(i, pick.choice([None, "a", "b", "c"]), start + timedelta(minutes=pick.randrange(40)), pick.choice(["Paris", "paris ", "par", "", None, "pa"]), pick.choice(clicks)) for i in range(90)]
+    keywords = lookup.keyword_index(docs_df(spark))
+    frame = spark.createDataFrame(rows, "lookup_id BIGINT, session_key STRING, asked_at TIMESTAMP, query_text STRING, clicked_uri STRING")
+    got = {(r.query_norm, r.uri): (r.reformulations, r.sessions, r.known) for r in lookup.query_reformulations(frame, keywords).collect()}
+    norm, known, want = lambda q: (q or "").strip().lower(), {(r.keyword, r.uri) for r in keywords.collect()}, {}
+    for session in "abc":
+        asked = sorted((r for r in rows if r[1] == session), key=lambda r: (r[2], r[0]))
+        for k, row in enumerate(asked):
+            answer = next((r for r in asked[k + 1:] if r[4]), None)
+            if row[4] is None and norm(row[3]) and answer and norm(answer[3]) != norm(row[3]):
+                want.setdefault((norm(row[3]), answer[4]), []).append(session)
+    assert got == {pair: (len(s), len(set(s)), pair in known) for pair, s in want.items()}
+
+
+def test_mentions_match_a_plain_reading(spark):
+    pick = random.Random(5)
+    words = ["new", "york", "city", "of", "the", "hall"]
+    names = {(" ".join(pick.choices(words, k=pick.choice([1, 2, 2, 3, 4, 9]))), f"u{i}", pick.randrange(3)) for i in range(25)}
+    texts = [(i, " ".join(pick.choices([*words, "x"], k=pick.randrange(1, 60)))) for i in range(40)]
+    texts += [(50, " New_York  CITY "), (51, None), (52, ""), (None, "york"), (53, " ".join(max(names)[0].split() * 300))]
+    best = {}
+    for name, uri, count in names:
+        best[name] = min(best.get(name, (1, "")), (-count, uri))
+    want = set()
+    for i, text in texts:
+        parts, at = (text or "").lower().replace("_", " ").split(), 0
+        while i is not None and at < len(parts):
+            length = next((n for n in range(9, 0, -1) if at + n <= len(parts) and " ".join(parts[at:at + n]) in best), 0)
+            if length:
+                name = " ".join(parts[at:at + length])
+                want.add((i, at + 1, name, best[name][1]))
+            at += length or 1
+    keywords = spark.createDataFrame([*names], "keyword STRING, uri STRING, popularity BIGINT")
+    got = mentions(spark.createDataFrame(texts, "text_id INT, text STRING"), keywords).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want

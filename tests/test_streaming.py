@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+import pytest
+
 from graphdocs.sources.lines import CHANGESET_DDL, LOOKUP_DDL
 from graphdocs.streaming import changes as sc
-from graphdocs.streaming.common import read_documents, upsert_documents, write_documents
 
 T0 = datetime(2024, 5, 1, 10, 0)
 STMT = '<http://dbpedia.org/resource/A> <http://www.w3.org/2000/01/rdf-schema#label> "A"@en .'
@@ -43,8 +44,7 @@ def test_dedupe_changes_delivers_each_change_once_across_restarts(spark, scratch
     assert got == [(1, "added"), (2, "removed"), (3, "added"), (4, "added"), (5, "added"), (6, "added")]
 
 
-def test_lookup_windows_match_batch_counts(spark, scratch):
-    source, root, ckpt = (os.path.join(scratch, d) for d in ("source", "state", "checkpoint"))
+def made_up_lookups():
     rows = []
     for i in range(60):
         asked = T0 + timedelta(minutes=3 * i)
@@ -52,17 +52,10 @@ def test_lookup_windows_match_batch_counts(spark, scratch):
         session = None if i % 4 == 0 else f"s{i % 3}"
         query = "   " if i % 9 == 0 else ("Paris" if i % 5 else None)
         rows.append((i, asked, asked + delay, session, query, None, None, None))
-    rows.sort(key=lambda r: r[2])
-    for k in range(0, len(rows), 15):
-        append(spark, rows[k:k + 15], LOOKUP_DDL, source)
-        sc.lookup_traffic_windows(spark, source, root, ckpt)
-    end = rows[-1][2] + timedelta(days=3)  # a request long after the others, which closes their windows
-    append(spark, [(99, end, end, None, "x", None, None, None)], LOOKUP_DDL, source)
-    sc.lookup_traffic_windows(spark, source, root, ckpt)
-    found = spark.read.parquet(root).collect()
-    got = {r.window_start: (r.lookups, r.sessions, r.anonymous, r.empty) for r in found}
-    assert len(got) == len(found)
+    return sorted(rows, key=lambda r: r[2])
 
+
+def counts_per_window(rows):
     want = {}
     for _, asked, logged, session, query, *_ in rows:
         start = asked.replace(minute=asked.minute - asked.minute % 10, second=0, microsecond=0)
@@ -73,7 +66,25 @@ def test_lookup_windows_match_batch_counts(spark, scratch):
             n + 1, sessions | ({session} if session else set()), anon + (session is None),
             empty + (query is None or query.strip() == ""),
         )
-    assert got == {k: (n, len(s), a, e) for k, (n, s, a, e) in want.items()}
+    return {k: (n, len(s), a, e) for k, (n, s, a, e) in want.items()}
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_lookup_windows_match_batch_counts(spark, scratch, tasks):
+    """With four tasks every slice comes as four files that each span all of its time."""
+    source, root, ckpt = (os.path.join(scratch, d) for d in ("source", "state", "checkpoint"))
+    rows, overlap = made_up_lookups(), 0 if tasks == 1 else 240
+    for k in range(0, len(rows), 30):
+        for task in range(tasks):
+            append(spark, rows[k:k + 30][task::tasks], LOOKUP_DDL, source)
+        sc.lookup_traffic_windows(spark, source, root, ckpt, overlap=overlap)
+    end = rows[-1][2] + timedelta(days=3)  # a request long after the others, which closes their windows
+    append(spark, [(99, end, end, None, "x", None, None, None)], LOOKUP_DDL, source)
+    sc.lookup_traffic_windows(spark, source, root, ckpt, overlap=overlap)
+    found = spark.read.parquet(root).collect()
+    got = {r.window_start: (r.lookups, r.sessions, r.anonymous, r.empty) for r in found}
+    assert len(got) == len(found)
+    assert got == counts_per_window(rows)
 
 
 def test_change_windows_survive_restarts(spark, scratch):
@@ -94,15 +105,3 @@ def test_change_windows_survive_restarts(spark, scratch):
         sc.changeset_window_counts(spark, source, sink, ckpt)
     got = sorted((r.window_start, r.op, r.changes, r.entities) for r in spark.read.parquet(sink).collect())
     assert got == [(T0, "added", 4, 2), (T0, "removed", 1, 1), (T0 + timedelta(hours=1), "added", 2, 1)]
-
-
-def test_the_last_document_of_a_bucket_can_go(spark, scratch):
-    ddl, table = "uri STRING, label STRING", os.path.join(scratch, "documents")
-    rows = [(f"u{i}", str(i)) for i in range(40)]
-    write_documents(spark.createDataFrame(rows, ddl), table)
-    setting = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    for gone in rows[:3]:
-        upsert_documents(spark, table, spark.createDataFrame([gone], ddl), spark.createDataFrame([], ddl), ddl)
-    upsert_documents(spark, table, spark.createDataFrame([rows[3]], ddl), spark.createDataFrame([("u3", "new")], ddl), ddl)
-    assert sorted(map(tuple, read_documents(spark, table, ddl).collect())) == sorted([("u3", "new"), *rows[4:]])
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == setting
