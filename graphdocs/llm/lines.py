@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphdocs.functions.once import with_once
@@ -84,16 +84,16 @@ def texts_of(lines: DataFrame, places: DataFrame, documents: DataFrame) -> DataF
 
 
 def slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(WORD_SLOTS)).cast("int")
+    return hashed.bitwiseAND(F.lit(WORD_SLOTS - 1)).cast("int")
 
 
-def word_levels(texts: DataFrame) -> bytes:
+def word_levels(texts: DataFrame) -> list[int]:
     """For each slot how frequent its words are, on a scale from 0 to 127."""
     words = texts.select(F.explode(F.split("text", " ")).alias("word"))
-    levels = bytearray(WORD_SLOTS)
+    levels = [0] * WORD_SLOTS
     for row in words.groupBy(slot(F.xxhash64("word")).alias("slot")).count().collect():
         levels[row["slot"]] = min(int(3 * log2(row["count"])), 127)
-    return bytes(levels)
+    return levels
 
 
 def most_edits(n: Column) -> Column:
@@ -101,30 +101,30 @@ def most_edits(n: Column) -> Column:
     return F.floor((1 - SIMILARITY) * n + 1e-9).cast("int")
 
 
-def line_words(texts: DataFrame, levels: bytes) -> DataFrame:
+def line_words(texts: DataFrame, levels: list[int]) -> DataFrame:
     """``word, line, n, bits``: each line under its rarest words, of which any two lines similar enough share one.
 
     At most ``most_edits(n)`` of a line's ``n`` words are missing in a similar line.  So of one
     word more, in an order that all lines agree on, both lines have the first that is common to them.  Lines
     below four words have no similar ones.  ``bits`` has a bit for every word of the line.
     """
-    known = F.lit(levels)
+    # Spark makes this text an array once, before the job runs; the levels are the upper bits of a word's number.
+    known = F.split(F.lit(" ".join(str(level << 56) for level in levels)), " ").cast("array<bigint>")
     hashes = with_once(
         texts.select("text", F.split("text", " ").alias("words")).where(F.size("words") >= 4), "hashes", F.transform("words", lambda w: F.xxhash64(w))
     )
-    level = lambda h: F.ascii(F.substring(known, slot(h) + 1, F.lit(1)).cast("string")).cast("bigint")
-    ordered = F.sort_array(F.transform("hashes", lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
+    ordered = F.sort_array(F.transform("hashes", lambda h: F.get(known, slot(h)).bitwiseOR(F.shiftrightunsigned(h, 8))))
     n = F.size("hashes")
-    bits = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda held, h: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(h, F.lit(64)).cast("int"))))
-    return hashes.select(
-        F.xxhash64("text").alias("line"), n.alias("n"), bits.alias("bits"), F.explode(F.array_distinct(F.slice(ordered, F.lit(1), most_edits(n) + 1))).alias("word")
-    )
+    bits = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda held, h: held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(F.lit(63)).cast("int"))))
+    listed = F.array_distinct(F.slice(ordered, F.lit(1), most_edits(n) + 1))
+    # Spark would compute all this again for each word of the explode.
+    whole = with_once(hashes, "one", F.struct(F.xxhash64("text").alias("line"), n.alias("n"), bits.alias("bits"), listed.alias("listed")))
+    return whole.select("one.line", "one.n", "one.bits", F.explode("one.listed").alias("word"))
 
 
 def shared_words(rows: DataFrame) -> DataFrame:
     """The rows of words that several lines are listed under, with their number ``held``."""
-    held = rows.groupBy("word").agg(F.count("*").alias("held")).where("held > 1")
-    return rows.join(held, "word")
+    return rows.withColumn("held", F.count("*").over(Window.partitionBy("word"))).where("held > 1")
 
 
 def alike(x: str, y: str) -> Column:
