@@ -12,8 +12,9 @@ from conftest import lines_df
 
 from graphdocs.operators.redirects import InvalidRedirectFeed
 from graphdocs.plans.documents import build_documents
-from graphdocs.plans.publish import RepeatedDocumentId, check_unique, index_dump_files, index_entities
+from graphdocs.plans.publish import RepeatedDocumentId, check_unique, index_checked_lines, index_dump_files, index_entities
 from graphdocs.sources.sinks import bulk_lines, write_bulk
+from graphdocs.vocabulary import DOCUMENT_DDL
 
 LABEL = "<http://www.w3.org/2000/01/rdf-schema#label>"
 REDIRECT = "<http://dbpedia.org/ontology/wikiPageRedirects>"
@@ -66,3 +67,11 @@ def test_bulk_lines_parse_back(spark, scratch):
     actions = [json.loads(x)["index"] for x in text[::2]]
     assert {a["_id"]: json.loads(d) for a, d in zip(actions, text[1::2], strict=True)} == want
     assert {a["_index"] for a in actions} == {"entities"}
+
+
+def test_checked_lines_are_built_without_the_bad_ones(spark, scratch):
+    label = '<http://dbpedia.org/resource/A> <http://www.w3.org/2000/01/rdf-schema#label> "A"@en .'
+    lines = lines_df(spark, [label, "# a comment", "", "no statement", "no statement"])
+    assert [r.value for r in index_checked_lines(lines, scratch).collect()] == ["no statement"] * 2
+    built = spark.read.schema(DOCUMENT_DDL).parquet(scratch + "/documents")
+    assert built.collect() == build_documents(lines).select(built.columns).collect() != []
