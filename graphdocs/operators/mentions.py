@@ -26,6 +26,11 @@ def read_on(starts: list[int], lengths: list[int]) -> list[int]:
     return kept
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def chosen(starts: pd.Series, lengths: pd.Series) -> pd.Series:
+    return pd.Series([read_on(list(a), list(n)) for a, n in zip(starts, lengths, strict=True)])
+
+
 def mentions(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     """``text_id, position, mention, uri`` for ``text_id, text``, with a ``keyword, uri, popularity`` table.
 
@@ -48,7 +53,6 @@ def mentions(texts: DataFrame, keywords: DataFrame) -> DataFrame:
 
     found = runs.select("text_id", "run.*").join(names, "mention")
     listed = found.groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("at", "length", "mention", "uri"))).alias("found"))
-    choose = F.pandas_udf(lambda a, n: pd.Series([*map(read_on, a.map(list), n.map(list))]), ArrayType(IntegerType()), F.PandasUDFType.SCALAR)
-    chosen = with_once(listed, "kept", choose(F.col("found.at"), F.col("found.length")))
-    each = chosen.select("text_id", F.explode(F.transform("kept", lambda i: F.col("found")[i])).alias("m"))
+    kept = with_once(listed, "kept", chosen(F.col("found.at"), F.col("found.length")))
+    each = kept.select("text_id", F.explode(F.transform("kept", lambda i: F.col("found")[i])).alias("m"))
     return each.select("text_id", (F.col("m.at") + 1).alias("position"), "m.mention", "m.uri")
