@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators import components
 from graphdocs.operators.documents import field_of
-from graphdocs.plans.tables import broadcast_if_small, stored
+from graphdocs.plans.tables import broadcast_if_small, fresh_folder, stored
 from graphdocs.vocabulary import OWL_CLASS, OWL_THING, RDF_TYPE, REDIRECT, REDIRECT_PREDICATE, SUBCLASS_OF, WIKI_LINK_PREDICATE
 
 BROADCAST_ALIASES = 200_000
@@ -215,6 +215,36 @@ def inlink_counts(dump_triples: DataFrame) -> DataFrame:
     )
 
 
+def page_edges(dump_triples: DataFrame) -> DataFrame:
+    """``src, dst``: distinct page links without self-links, written once."""
+    edges = link_lines(dump_triples).select(F.col("subj").alias("src"), F.col("obj").alias("dst"))
+    return stored(edges.where(F.col("src") != F.col("dst")).distinct(), "page-links")
+
+
+def most_linked(dump_triples: DataFrame, pages: int = 10) -> list[str]:
+    """The pages with the most inlinks, ties by uri."""
+    return [r["uri"] for r in inlink_counts(dump_triples).orderBy(F.col("inlinks").desc(), "uri").limit(pages).collect()]
+
+
+def link_distances(dump_triples: DataFrame, landmarks: list[str]) -> DataFrame:
+    """``landmark, uri, distance``: the fewest links from each landmark to every page that it leads to.
+
+    All landmarks search at once, one link further in each round.  Each round adds a folder to one table.
+    """
+    spark, edges = dump_triples.sparkSession, page_edges(dump_triples)
+    folder, at = fresh_folder(spark, "distances"), 0
+    reached = spark.createDataFrame([(page, page) for page in dict.fromkeys(landmarks)], "landmark STRING, uri STRING")
+    while True:
+        reached.write.parquet(f"{folder}/distance={at}")
+        last = spark.read.schema("landmark STRING, uri STRING").parquet(f"{folder}/distance={at}")
+        known = spark.read.schema("landmark STRING, uri STRING, distance INT").parquet(folder)
+        if last.isEmpty():
+            return known
+        onward = edges.join(broadcast_if_small(last.withColumnRenamed("uri", "src"), BROADCAST_ALIASES), "src")
+        reached = onward.select("landmark", F.col("dst").alias("uri")).distinct().join(known, ["landmark", "uri"], "left_anti")
+        at += 1
+
+
 def pagerank(dump_triples: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, rounds: int = 6) -> DataFrame:
     """PageRank over distinct page links without self-links: ``uri, rank, outdegree``.
 
@@ -224,11 +254,7 @@ def pagerank(dump_triples: DataFrame, damping: float = 0.85, tolerance: float =
     ``tolerance`` of itself in a round; what is missing is then below
     ``tolerance * damping / (1 - damping)`` of it.
     """
-    edges = (
-        link_lines(dump_triples).select(F.col("subj").alias("src"), F.col("obj").alias("dst"))
-        .where(F.col("src") != F.col("dst")).distinct()
-    )
-    edges = stored(edges, "page-links")
+    edges = page_edges(dump_triples)
     outdegree = edges.groupBy(F.col("src").alias("uri")).agg(F.count(F.lit(1)).alias("outdegree"))
     nodes = edges.select(F.col("src").alias("uri")).unionByName(edges.select(F.col("dst").alias("uri"))).distinct()
     nodes = stored(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.functions import names, text
 from graphdocs.operators import documents as docs
-from graphdocs.operators import changes, graph, learning, lookup, sketches
+from graphdocs.operators import changes, graph, learning, lookup, related, schema, sketches
 from graphdocs.operators import redirects as rd
 from graphdocs.operators import reports
 from graphdocs.operators import statements as st
@@ -270,6 +270,11 @@ def label_language_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_language_coverage(kept)
 
 
+def related_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """For every entity the ten most similar others by shared categories."""
+    return related.related_entities(entity_documents(spark, folder))
+
+
 # ---------------------------------------------------------------- redirect graph
 
 
@@ -353,6 +358,12 @@ def link_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank(st.parse_triples(Tables(spark, folder).dump()))
 
 
+def link_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest page links from each of the ten most linked pages to every page they lead to."""
+    triples = st.parse_triples(Tables(spark, folder).dump())
+    return graph.link_distances(triples, graph.most_linked(triples))
+
+
 def sameas_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's same-entity links to other editions, with their hosts."""
     t = Tables(spark, folder)
@@ -434,6 +445,11 @@ def _base_triples(t: Tables) -> DataFrame:
     return st.parse_triples(t.dump()).select(*changes.TRIPLE).distinct()
 
 
+def characteristic_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects grouped by the exact set of predicates they carry."""
+    return schema.characteristic_sets(_base_triples(Tables(spark, folder)))
+
+
 def apply_changesets(spark: SparkSession, folder: str) -> DataFrame:
     """The dump's triple set after the change feed, written as a table and read back.
 

@@ -193,3 +193,20 @@ def test_canonical_triples_follow_aliases(spark):
     chains = spark.createDataFrame([("a1", "e1"), ("a2", "e1"), ("c1", None)], "alias STRING, final_target STRING")
     got = sorted(map(tuple, graph.canonical_triples(triples, chains).select("subj", "obj", "object_is_iri", "lang", "statements").collect()), key=repr)
     assert got == [("c1", "e1", True, None, 1), ("e1", "a1", False, "en", 1), ("e1", "e1", True, None, 1), ("e1", "x", True, None, 2)]
+
+
+def test_link_distances_equal_a_plain_search(spark):
+    pairs = [*LINKS, *((f"n{i}", f"n{i + 1}") for i in range(7)), ("a", "n5"), ("n5", "n0")]
+    landmarks = ["a", "n0", "a", "not linked"]
+    want = set()
+    for landmark in set(landmarks):
+        found, edge = {landmark: 0}, [landmark]
+        while edge:
+            page = edge.pop(0)
+            for target in (t for s, t in pairs if s == page and t not in found):
+                found[target] = found[page] + 1
+                edge.append(target)
+        want |= {(landmark, page, distance) for page, distance in found.items()}
+    got = graph.link_distances(link_triples(spark, pairs), landmarks).select("landmark", "uri", "distance").collect()
+    assert len(got) == len(want)
+    assert {tuple(r) for r in got} == want
