@@ -52,8 +52,8 @@ def _unescape_batch(texts: pd.Series) -> pd.Series:
 
 
 def decode_literal(text: Column) -> Column:
-    """Literal text with N-Triples escapes decoded (texts without a backslash skip Python's work)."""
-    return _unescape_batch(text)
+    """Literal text with N-Triples escapes decoded; only texts with a backslash are sent to Python."""
+    return F.coalesce(_unescape_batch(F.when(text.contains("\\"), text)), text)
 
 
 @pandas_udf(StringType())

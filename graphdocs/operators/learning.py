@@ -114,14 +114,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.7, bands: int = 1
     members = shingle_sets(documents).select(
         "uri", F.array_sort("shingles").alias("shingles")
     ).withColumn("sid", F.sha2(F.to_json("shingles"), 256)).checkpoint()
-    sets = members.groupBy("sid").agg(F.first("shingles").alias("shingles")).checkpoint()
+    # Each shingle's text is hashed once; the hash functions then take that number.
+    sets = members.groupBy("sid").agg(F.first("shingles").alias("shingles"))
+    sets = sets.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s))).checkpoint()
     k = bands * rows
 
     def seeded(seed: int):
         # One-parameter lambda: a second parameter would receive the element index.
         return lambda s: F.xxhash64(F.lit(seed), s)
 
-    mins = [F.array_min(F.transform("shingles", seeded(i))) for i in range(k)]
+    mins = [F.array_min(F.transform("hashes", seeded(i))) for i in range(k)]
     sig = sets.select("sid", F.array(*mins).alias("sig"))
     keyed = sig.select(
         "sid",

@@ -87,8 +87,9 @@ def fuzzy_candidates(queries: DataFrame, norms: DataFrame) -> DataFrame:
 
     Candidates of one edit share a deletion variant (symmetric deletion), so
     an equi-join on variants finds them all without comparing all pairs;
-    ``levenshtein`` then keeps those truly within one edit.  Only variants of
-    three or more code points are generated, so short keys never turn hot.
+    ``levenshtein`` then keeps those truly within one edit.  Keywords get
+    variants only if some query is as long, give or take one, and variants have three or
+    more code points, so short keys never turn hot.
     """
     distinct_q = queries.select("qnorm").distinct()
     exact = distinct_q.join(norms.withColumnRenamed("norm", "qnorm"), "qnorm").select(
@@ -96,8 +97,9 @@ def fuzzy_candidates(queries: DataFrame, norms: DataFrame) -> DataFrame:
     )
     long_q = distinct_q.where(F.length("qnorm") >= FUZZY_MIN_LENGTH)
     q_var = long_q.select("qnorm", F.explode(deletion_variants(F.col("qnorm"))).alias("v"))
+    lengths = long_q.select(F.explode(F.array(*[F.length("qnorm") + d for d in (-1, 0, 1)])).alias("length")).distinct()
     k_var = (
-        norms.where(F.length("norm") >= FUZZY_MIN_LENGTH - 1)
+        norms.withColumn("length", F.length("norm")).join(lengths, "length", "left_semi")
         .select("uri", "norm", "popularity", F.explode(deletion_variants(F.col("norm"))).alias("v"))
         .where(F.length("v") >= FUZZY_MIN_LENGTH - 1)
     )

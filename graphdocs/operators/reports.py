@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphdocs.operators.documents import field_of
 from graphdocs.operators.ranking import global_rank
+from graphdocs.plans.tables import stored
 from graphdocs.vocabulary import LABEL_PREDICATES, LIST_FIELDS, URI
 
 # A reference count as written: optional sign, then ASCII digits only.
@@ -30,8 +31,9 @@ def template_usage(documents: DataFrame) -> DataFrame:
     """Documents using each template and their share of all documents.
 
     The document total is one number, counted by a separate job and folded
-    into the plan as a literal.
+    into the plan as a literal.  Both read the templates from a written table.
     """
+    documents = stored(documents.select(URI, "template"), "templates")
     total = documents.count()
     used = value_counts(documents, "template", "template").select("template", F.col("members").alias("documents"))
     return used.select("template", "documents", (F.col("documents") / F.lit(float(max(total, 1)))).alias("share"))

@@ -52,19 +52,21 @@ class Tables:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``).
+    """The session's own folder within the cluster's shared one for checkpoints and written tables, with its scheme.
 
-    On a cluster every executor must see what is written, so the folder has to
+    On a cluster every executor must see what is written, so the shared folder has to
     be set with ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
     Only a session that runs in a single process gets a temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.partition("[")[0] == "local":
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graphdocs-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.partition("[")[0] == "local":
+            folder = tempfile.mkdtemp(prefix="graphdocs-")
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -167,3 +167,15 @@ def test_mentions_match_a_plain_reading(spark):
     keywords = spark.createDataFrame([*names], "keyword STRING, uri STRING, popularity BIGINT")
     got = mentions(spark.createDataFrame(texts, "text_id INT, text STRING"), keywords).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_prefix_lookup_equals_the_best_entities_of_each_prefix(spark):
+    table = lookup.autocomplete_prefixes(lookup.keyword_index(docs_df(spark)))
+    got = [tuple(r) for r in lookup.prefix_lookup(lookups_df(spark), table).collect()]
+    pop, want = {u: popularity(c) for u, _, c in DOCS}, set()
+    for number, text, hits in LOOKUPS:
+        if asked := norm(text):
+            fits = {u for u, names, _ in DOCS if any(norm(k).startswith(asked[:lookup.PREFIX_LENGTH]) for k in names or [])}
+            ranked = sorted(fits, key=lambda u: (-pop[u], u))[: min(5 if hits is None else hits, lookup.PREFIX_HITS)]
+            want |= {(number, i, u) for i, u in enumerate(ranked, 1)}
+    assert len(got) == len(want) and set(got) == want

@@ -94,3 +94,14 @@ def test_decoded_literals(spark):
     }
     frame = spark.createDataFrame([(k,) for k in cases], "v STRING")
     assert {r[0]: r[1] for r in frame.select("v", decode_literal(frame.v)).collect()} == cases
+
+
+def test_labels_per_language(spark):
+    rows = [("a", LABEL, "A", True, "en"), ("a", LABEL, "", True, "EN"), ("b", LABEL, "B", True, None), ("b", LABEL, "iri", False, None), ("c", "other", "C", True, "en")]
+    triples = spark.createDataFrame(rows, "subj STRING, pred STRING, obj STRING, literal BOOLEAN, lang STRING")
+    assert {tuple(r) for r in reports.label_language_coverage(triples).collect()} == {("en", 1, 2, 1), ("", 1, 1, 0)}
+
+
+def test_template_shares(frame, documents):
+    users = Counter(t for d in documents for t in set(d["template"]))
+    assert {tuple(r) for r in reports.template_usage(frame).collect()} == {(t, n, n / len(documents)) for t, n in users.items()}
