@@ -7,6 +7,9 @@ arrival, and Spark emits each window once, when no row can count for it any more
 
 Rows written by several tasks at once lie in files that overlap in time.  ``overlap`` says by how many
 minutes a file may reach back behind those before it; the watermark is held back by as much.
+
+Each batch costs some seconds however few rows it has, so a folder of many files should be read
+``files_per_batch`` at a time.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from graphdocs.sources.lines import CHANGESET_DDL, LOOKUP_DDL
 from graphdocs.streaming.common import append_rows, read_stream
 
 
-def dedupe_changes(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> None:
+def dedupe_changes(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
+) -> None:
     """Deliver each change once: redelivered copies dropped, ``op`` trimmed and lower-cased.
 
     A copy may come at any time, so the state keeps every ``change_id``.
     """
-    once = read_stream(spark, source, CHANGESET_DDL).dropDuplicates(["change_id"])
+    once = read_stream(spark, source, CHANGESET_DDL, files_per_batch).dropDuplicates(["change_id"])
     append_rows(once.withColumn("op", clean_op(F.col("op"))), sink, checkpoint, available_now)
 
 
@@ -46,10 +51,10 @@ def count_of(condition: Column) -> Column:
 
 
 def changeset_window_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1
 ) -> None:
     """Append changes and distinct subjects per publication hour and op, six hours after the hour."""
-    rows = in_windows(read_stream(spark, source, CHANGESET_DDL), "published_at", "received_at", 60, 360, overlap)
+    rows = in_windows(read_stream(spark, source, CHANGESET_DDL, files_per_batch), "published_at", "received_at", 60, 360, overlap)
     valid = rows.withColumn("op", clean_op(F.col("op"))).where(F.col("op").isin(*VALID_OPS))
     once = with_strict_parse(valid.dropDuplicates(["change_id", "due"]))
     # Streams have no distinct count: group by subject first, then count the groups.
@@ -59,10 +64,10 @@ def changeset_window_counts(
 
 
 def lookup_traffic_windows(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1
 ) -> None:
     """Append lookups, sessions, anonymous and empty requests per ten minutes of asking, an hour after the window."""
-    rows = in_windows(read_stream(spark, source, LOOKUP_DDL), "asked_at", "logged_at", 10, 60, overlap)
+    rows = in_windows(read_stream(spark, source, LOOKUP_DDL, files_per_batch), "asked_at", "logged_at", 10, 60, overlap)
     empty = F.col("query_text").isNull() | F.col("query_text").rlike(r"\A" + UNICODE_SPACE + r"*\z")
     by_session = rows.groupBy("due", "window_start", "session_key").agg(F.count("*").alias("n"), count_of(empty).alias("empty"))
     counts = by_session.groupBy("due", "window_start").agg(

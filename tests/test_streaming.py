@@ -44,6 +44,14 @@ def test_dedupe_changes_delivers_each_change_once_across_restarts(spark, scratch
     assert got == [(1, "added"), (2, "removed"), (3, "added"), (4, "added"), (5, "added"), (6, "added")]
 
 
+def test_many_files_are_read_in_few_batches(spark, scratch):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("source", "sink", "checkpoint"))
+    spark.createDataFrame([change(i % 20, i % 20) for i in range(24)], CHANGESET_DDL).repartition(6).write.parquet(source)
+    sc.dedupe_changes(spark, source, sink, ckpt, files_per_batch=3)
+    assert len([name for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit()]) == 2
+    assert sorted(r.change_id for r in spark.read.parquet(sink).collect()) == [*range(20)]
+
+
 def made_up_lookups():
     rows = []
     for i in range(60):
