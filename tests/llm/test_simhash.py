@@ -69,6 +69,12 @@ def test_close_fingerprints_are_linked(spark, monkeypatch, block):
     assert {r.node: r.component for r in found.collect()} == {i: g for i, g in groups.items() if list(groups.values()).count(g) > 1}
 
 
+def test_anchor_sizes_are_not_broadcast(spark):
+    frame = spark.createDataFrame([(1, 7), (2, 6)], "node BIGINT, bits BIGINT")
+    plan = simhash.blocks(simhash.at_anchors(frame))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_single_group(spark):
     frame = spark.createDataFrame([(i, 7 ^ i, 3, 0, 0) for i in range(4)], "node BIGINT, bits BIGINT, anchor BIGINT, one BIGINT, two BIGINT")
     assert simhash.links(frame).count() == 3
