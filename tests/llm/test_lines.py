@@ -2,7 +2,7 @@
 
 import random
 
-from graphdocs.llm.lines import line_words, without_repeated_lines, word_levels
+from graphdocs.llm.lines import line_words, shared_words, without_repeated_lines, word_levels
 
 
 def edits(a, b):
@@ -93,6 +93,14 @@ def test_similar_lines_share_a_word(spark):
     assert [k for k in range(len(pairs)) if not words[ids[2 * k]] & words[ids[2 * k + 1]]] == []
 
 
+def test_lines_with_the_same_words_in_another_order_seldom_meet(spark):
+    pick = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = spark.createDataFrame([(" ".join(pick.sample(vocabulary, 30)),) for _ in range(400)], "text STRING")
+    held = [r.held for r in shared_words(line_words(texts, word_levels(texts))).collect()]
+    assert sum(h - 1 for h in held) / 2 < 400 * 399 / 2 / 50
+
+
 def test_copies_of_a_template_are_linked_in_a_crowd(spark):
     pick = random.Random(9)
     vocabulary = [f"w{i}" for i in range(400)]
