@@ -21,8 +21,8 @@ def most_similar(documents, most):
     return rows
 
 
-@pytest.mark.parametrize("crowd", [8, 200])
-def test_related_entities_equal_a_comparison_of_all_pairs(spark, crowd):
+@pytest.mark.parametrize("crowd, wide", [(8, 64), (200, 64), (8, 3), (200, 3)])
+def test_related_entities_equal_a_comparison_of_all_pairs(spark, crowd, wide):
     pick = random.Random(5)
     common, rare = "ABCDE", [f"r{i}" for i in range(40)]
     documents = {
@@ -33,11 +33,31 @@ def test_related_entities_equal_a_comparison_of_all_pairs(spark, crowd):
     documents |= {"alone": (1, {"only here"}), "bare": (9, set())}
     rows = [(uri, [str(popular), "n/a"], [*own, *own, None]) for uri, (popular, own) in documents.items()]
     frame = spark.createDataFrame(rows, "uri STRING, ref_count ARRAY<STRING>, category ARRAY<STRING>")
-    got = related.related_entities(frame, most=4, crowd=crowd).collect()
+    got = related.related_entities(frame, most=4, crowd=crowd, wide=wide).collect()
     assert len(got) == len({(r.uri, r.rank) for r in got})
     assert {tuple(r) for r in got} == most_similar(documents, 4)
 
 
+def shuffled_bytes(spark):
+    """Size of the session's shuffle files."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+
+def test_an_entity_in_every_category_is_not_copied_to_all_its_partners(spark):
+    names = [f"{i * 7919 % 100_003}-{i * 104_729 % 1_000_003}" for i in range(3000)]
+    rows = [(f"u{i:04d}", ["1"], [name, names[i - 1]]) for i, name in enumerate(names)] + [("hub", ["9"], names)]
+    frame = spark.createDataFrame(rows, "uri STRING, ref_count ARRAY<STRING>, category ARRAY<STRING>")
+    before = shuffled_bytes(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    try:
+        got = related.related_entities(frame).where("uri = 'u0007'").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled_bytes(spark) - before < 10_000_000
+    assert {(r.rank, r.related_uri, r.score) for r in got} == {(1, "u0006", 1 / 3), (2, "u0008", 1 / 3), (3, "hub", 2 / 3000)}
+
+
 def test_predicate_sets_equal_a_plain_grouping(spark):
     pick = random.Random(3)
     triples = {(f"s{pick.randrange(60)}", pick.choice("pppqqrstu"), str(pick.randrange(9))) for _ in range(260)}
