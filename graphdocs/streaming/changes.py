@@ -9,7 +9,7 @@ Rows written by several tasks at once lie in files that overlap in time.  ``over
 minutes a file may reach back behind those before it; the watermark is held back by as much.
 
 Each batch costs some seconds however few rows it has, so a folder of many files should be read
-``files_per_batch`` at a time.
+``files_per_batch`` at a time.  So does each part of the state that a batch saves: ``partitions`` says how many there are.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from graphdocs.streaming.common import append_rows, read_stream
 
 
 def dedupe_changes(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1,
+    partitions: int | None = None,
 ) -> None:
     """Deliver each change once: redelivered copies dropped, ``op`` trimmed and lower-cased.
 
     A copy may come at any time, so the state keeps every ``change_id``.
     """
     once = read_stream(spark, source, CHANGESET_DDL, files_per_batch).dropDuplicates(["change_id"])
-    append_rows(once.withColumn("op", clean_op(F.col("op"))), sink, checkpoint, available_now)
+    append_rows(once.withColumn("op", clean_op(F.col("op"))), sink, checkpoint, available_now, partitions)
 
 
 def in_windows(stream: DataFrame, asked: str, arrived: str, minutes: int, grace: int, overlap: int) -> DataFrame:
@@ -51,7 +52,8 @@ def count_of(condition: Column) -> Column:
 
 
 def changeset_window_counts(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1,
+    partitions: int | None = None,
 ) -> None:
     """Append changes and distinct subjects per publication hour and op, six hours after the hour."""
     rows = in_windows(read_stream(spark, source, CHANGESET_DDL, files_per_batch), "published_at", "received_at", 60, 360, overlap)
@@ -60,11 +62,12 @@ def changeset_window_counts(
     # Streams have no distinct count: group by subject first, then count the groups.
     by_subject = once.groupBy("due", "window_start", "op", "subj").agg(F.count("*").alias("n"))
     counts = by_subject.groupBy("due", "window_start", "op").agg(F.sum("n").alias("changes"), F.count("subj").alias("entities"))
-    append_rows(counts.drop("due"), sink, checkpoint, available_now)
+    append_rows(counts.drop("due"), sink, checkpoint, available_now, partitions)
 
 
 def lookup_traffic_windows(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, overlap: int = 0, files_per_batch: int = 1,
+    partitions: int | None = None,
 ) -> None:
     """Append lookups, sessions, anonymous and empty requests per ten minutes of asking, an hour after the window."""
     rows = in_windows(read_stream(spark, source, LOOKUP_DDL, files_per_batch), "asked_at", "logged_at", 10, 60, overlap)
@@ -76,4 +79,4 @@ def lookup_traffic_windows(
         F.sum(F.when(F.col("session_key").isNull(), F.col("n")).otherwise(0)).alias("anonymous"),
         F.sum("empty").alias("empty"),
     )
-    append_rows(counts.drop("due"), sink, checkpoint, available_now)
+    append_rows(counts.drop("due"), sink, checkpoint, available_now, partitions)

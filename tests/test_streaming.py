@@ -52,6 +52,16 @@ def test_many_files_are_read_in_few_batches(spark, scratch):
     assert sorted(r.change_id for r in spark.read.parquet(sink).collect()) == [*range(20)]
 
 
+def test_state_is_split_into_as_many_parts_as_asked_for(spark, scratch):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("source", "sink", "checkpoint"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    append(spark, [change(i, i) for i in range(9)], CHANGESET_DDL, source)
+    sc.changeset_window_counts(spark, source, sink, ckpt, partitions=3)
+    operators = os.path.join(ckpt, "state")
+    assert {len([p for p in os.listdir(os.path.join(operators, o)) if p.isdigit()]) for o in os.listdir(operators)} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def made_up_lookups():
     rows = []
     for i in range(60):
