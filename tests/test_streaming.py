@@ -12,8 +12,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from graphdocs.plans.documents import build_documents
 from graphdocs.sources.lines import CHANGESET_DDL, LOOKUP_DDL
 from graphdocs.streaming import changes as sc
+from graphdocs.streaming import documents as sd
 
 T0 = datetime(2024, 5, 1, 10, 0)
 STMT = '<http://dbpedia.org/resource/A> <http://www.w3.org/2000/01/rdf-schema#label> "A"@en .'
@@ -123,3 +125,16 @@ def test_change_windows_survive_restarts(spark, scratch):
         sc.changeset_window_counts(spark, source, sink, ckpt)
     got = sorted((r.window_start, r.op, r.changes, r.entities) for r in spark.read.parquet(sink).collect())
     assert got == [(T0, "added", 4, 2), (T0, "removed", 1, 1), (T0 + timedelta(hours=1), "added", 2, 1)]
+
+
+def test_rows_that_stream_in_give_the_documents_of_one_build(spark, scratch):
+    source, root, ckpt = (os.path.join(scratch, d) for d in ("source", "state", "checkpoint"))
+    redirect = "<http://dbpedia.org/resource/B> <http://dbpedia.org/ontology/wikiPageRedirects> <http://dbpedia.org/resource/A> ."
+    first = [STMT, STMT, STMT.replace("/A>", "/C>")]
+    second = [STMT, STMT.replace(" .", "  ."), redirect, STMT.replace('"A"', '"Another"'), "# a comment"]  # same fact in another spacing
+    frames = [spark.createDataFrame([(v,) for v in part], "value STRING") for part in (first, second)]
+    for frame in frames:
+        frame.coalesce(1).write.mode("append").parquet(source)
+    got = sd.stream_ingest_documents(spark, source, None, root, ckpt)
+    want = build_documents(frames[0].unionByName(frames[1]))
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
