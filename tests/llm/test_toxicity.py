@@ -2,11 +2,13 @@
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphdocs.llm.toxicity import predictions, subwords
+from graphdocs.llm.toxicity import Training, predictions, subwords, train
 
 INSULTS = ("blockhead", "dunderhead", "nitwit")  # made-up abuse for the test
 PLAIN = "river stone walks under heavy morning clouds while seven small boats carry bread and paper home".split()
@@ -57,3 +59,17 @@ def test_held_out_accuracy(spark, data_root):
     accuracy, recall = right.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")), F.avg(F.when(F.col("toxic") == 1, F.col("predicted")))).first()
     assert accuracy > 0.95 and recall > 0.8, (accuracy, recall)
     assert accuracy == pytest.approx(1, abs=0.05)
+
+
+def test_training_reads_texts_one_by_one_in_little_memory():
+    pick = random.Random(4)
+    toxic = np.array([i % 2 for i in range(1000)])
+    words = [[f"{'pq'[side]}{'xyz'[i % 3]}word{i}" for i in range(800)] for side in (0, 1)]
+    tracemalloc.start()
+    try:
+        model = train((pick.sample(words[side], 400) for side in toxic), toxic, 0.5, Training(steps=2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any()
+    assert peak < 100 * 1000 * 400  # bytes for each word of a text; all dimensions at once would take twice as many
