@@ -1,8 +1,12 @@
 """Line deduplication against a comparison of all pairs of lines, on made-up texts."""
 
 import random
+from collections import Counter
 
-from graphdocs.llm.lines import line_words, shared_words, without_repeated_lines, word_levels
+from pyspark.sql import functions as F
+
+from graphdocs.llm.lines import line_words, placed_lines, shared_words, texts_once, without_repeated_lines, word_levels
+from graphdocs.plans.tables import stored
 
 
 def edits(a, b):
@@ -123,3 +127,20 @@ def test_columns_with_names_of_the_counts(spark):
 
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
+
+
+def test_texts_with_many_repeated_lines_stay_where_they_are(spark, monkeypatch, capsys):
+    pick = random.Random(10)
+    vocabulary = [f"w{i}" for i in range(60)]
+    lines = [" ".join(pick.choices(vocabulary, k=12)) for _ in range(12)]
+    lines += [" ".join(edited(pick, line.split(" "), vocabulary, False)) for line in lines[:6]]
+    documents = [(i, "\n".join([lines[0], *pick.choices(lines, k=4)])) for i in range(40)]
+    frame = spark.createDataFrame(documents, "doc_id BIGINT, text STRING")
+    monkeypatch.setattr("graphdocs.llm.lines.BROADCAST_ENTRIES", 1)
+    places = placed_lines(frame).groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("held"))
+    texts = texts_once(frame, stored(places.select("line", "first.*", "held"), "places"))
+    texts.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    left = Counter(r.text for r in texts.collect())
+    assert left[lines[0]] == 1 and set(left) == {line for _, text in documents for line in text.split("\n")}
+    assert {r.doc_id: r.text for r in without_repeated_lines(frame).collect()} == expected(documents)
