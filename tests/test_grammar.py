@@ -7,7 +7,7 @@ from conftest import lines_df
 from pyspark.sql import functions as F
 
 from graphdocs.operators.documents import drop_unmapped
-from graphdocs.operators.statements import parse_triples, parse_triples_loose, with_strict_parse
+from graphdocs.operators.statements import parse_lines, parse_triples, parse_triples_loose, with_strict_parse
 
 # (line, loose obj or None for no match, strict obj or None for no parse)
 CASES = [
@@ -76,3 +76,14 @@ def test_the_pattern_runs_once_and_the_vocabulary_filters_before_the_shuffle(spa
     plan = triples.where(F.col("subj") != "x")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
     assert plan.index("Aggregate") < plan.index("rdf-schema#label") < plan.index("regexp_replace")
+
+
+@pytest.mark.parametrize("syntax", ["strict", "loose"])
+def test_lines_are_filtered_before_the_shuffle_and_compared_after_it(spark, capsys, syntax):
+    wanted, other = (f"<http://e/{s}> <http://e/{s}Of> <http://e/c> ." for s in ("wanted", "other"))
+    lines = spark.createDataFrame([(wanted,), (other,), (wanted,), ("# a note",)], "value STRING")
+    found = parse_lines(lines, syntax).where("pred = 'http://e/wantedOf'")
+    assert [r.value for r in found.collect()] == [wanted]
+    found.explain()
+    before = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "HashAggregate" not in before and "http://e/wantedOf" in before
